@@ -44,7 +44,8 @@ def _combine(kind: str, prev: Column, cur: Column) -> Column:
 
 def running_aggregates(df: DataFrame, specs: Sequence[tuple[str, str, str, bool]],
                        partition_by: Sequence[str], order_by: Sequence[Column | str],
-                       bucket: Column, frame: str = "rows") -> DataFrame:
+                       bucket: Column | None, frame: str = "rows",
+                       keep_bucket_keys: bool = False) -> DataFrame:
     """Add running aggregates to every row of ``df``.
 
     ``specs`` holds ``(out, kind, value, include_current)``: ``kind`` is
@@ -59,9 +60,16 @@ def running_aggregates(df: DataFrame, specs: Sequence[tuple[str, str, str, bool]
 
     ``bucket`` must never decrease along ``order_by`` within a partition.
     NULL partition values form their own partition.
+
+    With ``keep_bucket_keys`` the output keeps the ``_rk`` / ``_rb`` key
+    columns; passing that output back in with ``bucket=None`` reuses them, so
+    a second running pass needs no new shuffle of the rows.
     """
-    key = F.struct(*[F.col(c) for c in partition_by]) if partition_by else F.lit(0)
-    base = df.withColumn("_rk", key).withColumn("_rb", bucket)
+    if bucket is None:
+        base = df
+    else:
+        key = F.struct(*[F.col(c) for c in partition_by]) if partition_by else F.lit(0)
+        base = df.withColumn("_rk", key).withColumn("_rb", bucket)
 
     within = Window.partitionBy("_rk", "_rb").orderBy(*order_by)
     cols = []
@@ -86,5 +94,7 @@ def running_aggregates(df: DataFrame, specs: Sequence[tuple[str, str, str, bool]
     joined = d.join(prefix, ["_rk", "_rb"], "inner")
     out = [_combine(kind, F.col(f"_p{summary_cols[(kind, value)]}"), F.col(f"_in{i}")).alias(name)
            for i, (name, kind, value, _) in enumerate(specs)]
-    keep = [c for c in df.columns]
+    keep = [c for c in df.columns if c not in ("_rk", "_rb")]
+    if keep_bucket_keys:
+        keep += ["_rk", "_rb"]
     return joined.select(*keep, *out)
