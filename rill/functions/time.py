@@ -71,4 +71,4 @@ def utc_now() -> Column:
     ``current_timestamp`` is fixed per query (per micro-batch on a stream);
     it is shifted from the session zone to UTC so the value is a UTC wall clock.
     """
-    return F.convert_timezone(F.lit("UTC"), F.localtimestamp())
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -157,16 +157,14 @@ def udf_stringify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_projection(df: DataFrame) -> DataFrame:
-    """Orders with amount other than 3, columns swapped, as insert-only changes."""
+    """Orders with amount other than 3, columns swapped, as insert-only changes.
+
+    Works on a batch or a streaming DataFrame (append mode).
+    """
     return (df.where(F.col("amount") != 3)
             .select(F.lit(True).alias("is_add"), "product", "amount"))
 
 
-def order_projection_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The filtered, re-ordered projection as an insert-only changelog (batch form)."""
-    return order_projection(orders(spark, folder))
-
-
 def order_user_count_changelog(spark: SparkSession, folder: str,
                                bucket_seconds: int = 600) -> DataFrame:
     """Running per-user order count (rows with a product) as add/withdraw changes.
