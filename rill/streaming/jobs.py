@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rill.functions.time import day_string, utc_now
+from rill.functions.time import day_string, epoch_us_of, utc_now
 from rill.plans.envelopes import unwrap
 from rill.plans.orders import order_projection
 from rill.sources.delimited import ACTION_SCHEMA, parse_lines, read_lines
 from rill.streaming.keyed import KeyedTable
+from rill.streaming.stateful import as_of_stream, changelog_stream, rolling_count_stream
 
 NOW = {"availableNow": True}
 EVERY_10S = {"processingTime": "10 seconds"}
@@ -200,3 +201,60 @@ def start_proctime_hourly_avg(spark: SparkSession, source: str, table: KeyedTabl
            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "avg_userid", "hits"))
     return _batch_sink(avg, table.write_batch, checkpoint, trigger)
+
+
+def start_rolling_count(spark: SparkSession, source: str, target: str, checkpoint: str,
+                        root: str | None = None, delay: str = "5 seconds", trigger: dict = EVERY_10S,
+                        max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Rolling three-row count per key over action files read as a stream.
+
+    Rows are ordered by event time (then file name and line number) under a
+    ``delay`` watermark; a row leaves once the watermark passes it, and rows
+    arriving behind the watermark are dropped.
+    """
+    lines = read_lines(spark, source, root=root if root is not None else source, stream=True,
+                       max_files_per_trigger=max_files_per_trigger)
+    rows = (parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant")
+            .where(F.col("rowtime").isNotNull())
+            .withColumn("event_time", F.timestamp_millis("rowtime"))
+            .withWatermark("event_time", delay))
+    counted = rolling_count_stream(rows, key="a", event_ms="rowtime",
+                                   order_by=["rowtime", "file_name", "line_no"],
+                                   carry=["file_name", "line_no", "a", "rowtime"])
+    return _file_sink(counted, target, checkpoint, trigger)
+
+
+def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, checkpoint: str,
+                                trigger: dict = EVERY_10S) -> StreamingQuery:
+    """Young-shopper spend totals per name as an add/withdraw changelog.
+
+    Reads the joined rows appended by :func:`start_young_join`; within a
+    micro-batch rows apply in order id order.
+    """
+    rows = file_stream(spark, joined, JOINED_SCHEMA, max_files_per_trigger=None)
+    changes = changelog_stream(rows, ["name"], ["order_id"], "amount", "sum", "total")
+    return _file_sink(changes, target, checkpoint, trigger)
+
+
+RATE_SCHEMA = "rate_id BIGINT, r_currency STRING, r_rate BIGINT, rate_time TIMESTAMP_NTZ"
+
+
+def start_conversion(spark: SparkSession, orders_source: str, rates_source: str, target: str,
+                     checkpoint: str, delay: str = "0 seconds", trigger: dict = EVERY_10S) -> StreamingQuery:
+    """Orders priced at the rate current at their processing time, both read as streams.
+
+    ``arrival_time`` stands for an order's processing time and ``rate_time``
+    for a version's.  Each side carries its own watermark; an order is held
+    until the rates stream has passed its time, then priced and emitted once.
+    """
+    o = (file_stream(spark, orders_source, ORDER_SCHEMA)
+         .withColumn("_wt", F.col("arrival_time").cast("timestamp")).withWatermark("_wt", delay)
+         .withColumn("_t_us", epoch_us_of("arrival_time")))
+    r = (file_stream(spark, rates_source, RATE_SCHEMA)
+         .withColumn("_wt", F.col("rate_time").cast("timestamp")).withWatermark("_wt", delay)
+         .withColumn("_t_us", epoch_us_of("rate_time")))
+    matched = as_of_stream(o, r, probe_key="currency", probe_time_us="_t_us", version_key="r_currency",
+                           version_time_us="_t_us", version_seq="rate_id", version_value="r_rate",
+                           probe_carry=["order_id", "currency", "amount"], event_time="_wt")
+    out = matched.withColumn("converted", (F.col("amount").cast("bigint") * F.col("r_rate")).cast("bigint"))
+    return _file_sink(out, target, checkpoint, trigger)

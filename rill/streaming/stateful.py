@@ -1,0 +1,210 @@
+"""Stateful stream operators Spark does not have, built on ``applyInPandasWithState``.
+
+Each operator keeps a small state per key across micro-batches and works on
+whole pandas frames (numpy cumulative sums, sorted searches), never row by
+row.  Output rows are final when emitted (append mode).
+
+* :func:`changelog_stream` - add/withdraw changes of a running count or sum;
+* :func:`rolling_count_stream` - ``count(key) OVER (ROWS n-1 PRECEDING)`` in
+  event-time order, releasing rows once the watermark passes them;
+* :func:`as_of_stream` - probes joined to the version of their key in force
+  at their time, held until the versions up to that time have been read.
+
+Event-time operators need ``withWatermark`` on their inputs; rows behind the
+watermark when they arrive are dropped.  A finite replay ends with the
+watermark short of the last rows; a final row far in the future releases
+them.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [f for f in frames if len(f)]
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+# ---------------------------------------------------------------- changelog
+
+def changelog_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
+                     kind: str, out: str) -> DataFrame:
+    """Add/withdraw changelog of a running ``count`` (non-NULL) or ``sum`` of ``value``.
+
+    Within a micro-batch a key's rows are applied in ``order_by`` order.  A
+    key's first row emits an add (change 1); a row that changes the result
+    emits a withdrawal of the old value and an add of the new one with the
+    next change number; other rows emit nothing.  Output columns: ``keys``,
+    ``change_no`` (BIGINT), ``is_add`` (BOOLEAN), ``out`` (BIGINT).
+    """
+    key_fields = [df.schema[k] for k in keys]
+    out_schema = T.StructType([*key_fields,
+                               T.StructField("change_no", T.LongType()),
+                               T.StructField("is_add", T.BooleanType()),
+                               T.StructField(out, T.LongType())])
+    state_schema = T.StructType([T.StructField("changes", T.LongType()),
+                                 T.StructField("total", T.LongType()),
+                                 T.StructField("has_total", T.BooleanType())])
+
+    def step(key, frames, state: GroupState):
+        pdf = _concat(frames)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(list(order_by), kind="stable")
+        changes, total, has_total = state.get if state.exists else (0, 0, kind == "count")
+        seen = state.exists
+        vals = pdf[value]
+        present = vals.notna().to_numpy()
+        if kind == "count":
+            cur = total + np.cumsum(present)
+            cur_valid = np.ones(len(cur), dtype=bool)
+        else:
+            cur = total + np.cumsum(np.where(present, vals.fillna(0).to_numpy(dtype="int64"), 0))
+            cur_valid = has_total | (np.cumsum(present) > 0)
+        prev = np.concatenate([[total], cur[:-1]])
+        prev_valid = np.concatenate([[has_total], cur_valid[:-1]])
+        same = (cur_valid == prev_valid) & (~cur_valid | (cur == prev))
+        first = np.zeros(len(cur), dtype=bool)
+        if not seen:
+            first[0] = True
+        changed = ~first & ~same
+        numbers = changes + np.cumsum(first | changed)
+        key_vals = dict(zip(keys, key))
+        parts = []
+        for mask, flag, v, ok in ((first | changed, True, cur, cur_valid),
+                                  (changed, False, prev, prev_valid)):
+            if mask.any():
+                values = pd.Series(v[mask], dtype="Int64")
+                values[~ok[mask]] = pd.NA
+                parts.append(pd.DataFrame({
+                    **{k: [key_vals[k]] * int(mask.sum()) for k in keys},
+                    "change_no": numbers[mask], "is_add": flag, out: values}))
+        state.update((int(numbers[-1]), int(cur[-1]), bool(cur_valid[-1])))
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+# ------------------------------------------------------------ rolling count
+
+def rolling_count_stream(df: DataFrame, key: str, event_ms: str, order_by: Sequence[str],
+                         carry: Sequence[str], rows: int = 3, out: str = "rolling_count") -> DataFrame:
+    """``count(key) OVER (PARTITION BY key ORDER BY order_by ROWS rows-1 PRECEDING)``
+    on a watermarked stream.
+
+    Rows wait in state until the watermark passes their event time (epoch ms
+    in ``event_ms``), then leave in order with their count; late rows are
+    dropped.  The state keeps the waiting rows and how many rows of the key
+    have left (capped at ``rows``).  Output: ``carry`` columns plus ``out``.
+    """
+    fields = [df.schema[c] for c in carry]
+    out_schema = T.StructType([*fields, T.StructField(out, T.LongType())])
+    state_schema = T.StructType([T.StructField("emitted", T.LongType()),
+                                 T.StructField("waiting", T.StringType())])
+    cols = list(dict.fromkeys([*carry, event_ms, *order_by]))
+
+    def step(k, frames, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        emitted, waiting = state.get if state.exists else (0, "[]")
+        buf = pd.DataFrame(json.loads(waiting), columns=cols)
+        new = _concat(frames)
+        if not new.empty:
+            new = new[cols]
+            new = new[new[event_ms] >= wm]
+            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
+        ready = buf[buf[event_ms] < wm].sort_values(list(order_by), kind="stable")
+        rest = buf[buf[event_ms] >= wm]
+        if len(ready):
+            pos = emitted + np.arange(1, len(ready) + 1)
+            counts = np.minimum(pos, rows) if k[0] is not None else np.zeros(len(ready), dtype="int64")
+            emitted = int(min(pos[-1], rows))
+            result = ready[list(carry)].copy()
+            result[out] = counts.astype("int64")
+            yield result
+        if len(rest):
+            state.update((emitted, rest.to_json(orient="values")))
+            state.setTimeoutTimestamp(max(int(rest[event_ms].min()) + 1, wm + 1))
+        else:
+            state.update((emitted, "[]"))
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+# ------------------------------------------------------------------ as-of join
+
+def as_of_stream(probes: DataFrame, versions: DataFrame, probe_key: str, probe_time_us: str,
+                 version_key: str, version_time_us: str, version_seq: str, version_value: str,
+                 probe_carry: Sequence[str], event_time: str) -> DataFrame:
+    """Streaming as-of join: each probe with the version of its key in force at its time.
+
+    Both inputs must carry a watermark (``withWatermark``) on their own time
+    column; Spark's global watermark is the smaller of the two, so a probe is
+    released only when versions up to its time have been read.  A probe
+    matches the latest version time at or before its time, ties to the
+    greatest ``version_seq``; probes with no earlier version give no row.  The
+    state per key keeps the waiting probes, the newest version at or below the
+    watermark and every later version.  ``event_time`` names the watermarked
+    timestamp column both inputs carry.  Output: ``probe_carry``,
+    ``version_seq``, ``version_value``.
+    """
+    pf = [probes.schema[c] for c in probe_carry]
+    p = probes.select(F.col(probe_key).cast("string").alias("_k"), F.col(probe_time_us).alias("_t"),
+                      F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_seq"),
+                      F.lit(None).cast("long").alias("_val"),
+                      F.to_json(F.struct(*probe_carry)).alias("_p"), F.col(event_time))
+    v = versions.select(F.col(version_key).cast("string").alias("_k"), F.col(version_time_us).alias("_t"),
+                        F.lit(0).alias("_tag"), F.col(version_seq).cast("long").alias("_seq"),
+                        F.col(version_value).cast("long").alias("_val"), F.lit(None).cast("string").alias("_p"),
+                        F.col(event_time))
+    union = p.unionByName(v).where(F.col("_k").isNotNull())
+    out_schema = T.StructType([*pf, T.StructField(version_seq, T.LongType()),
+                               T.StructField(version_value, T.LongType())])
+    state_schema = T.StructType([T.StructField("versions", T.StringType()),
+                                 T.StructField("waiting", T.StringType())])
+    carry_names = [f.name for f in pf]
+
+    def step(key, frames, state: GroupState):
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        vers, wait = state.get if state.exists else ("[]", "[]")
+        vers = pd.DataFrame(json.loads(vers), columns=["_t", "_seq", "_val"])
+        wait = pd.DataFrame(json.loads(wait), columns=["_t", "_p"])
+        new = _concat(frames)
+        if not new.empty:
+            nv = new[new["_tag"] == 0][["_t", "_seq", "_val"]]
+            npb = new[new["_tag"] == 1][["_t", "_p"]]
+            vers = pd.concat([vers, nv], ignore_index=True) if len(vers) else nv
+            wait = pd.concat([wait, npb], ignore_index=True) if len(wait) else npb
+        vers = vers.sort_values(["_t", "_seq"], kind="stable").reset_index(drop=True)
+        ready = wait[wait["_t"] < wm_us]
+        wait = wait[wait["_t"] >= wm_us]
+        if len(ready) and len(vers):
+            idx = np.searchsorted(vers["_t"].to_numpy(dtype="int64"),
+                                  ready["_t"].to_numpy(dtype="int64"), side="right") - 1
+            ok = idx >= 0
+            if ok.any():
+                rows = [json.loads(s) for s in ready["_p"].to_numpy()[ok]]
+                res = pd.DataFrame(rows, columns=carry_names)
+                res[version_seq] = vers["_seq"].to_numpy()[idx[ok]]
+                res[version_value] = pd.array(vers["_val"].to_numpy()[idx[ok]], dtype="Int64")
+                yield res
+        below = vers[vers["_t"] <= wm_us]
+        if len(below) > 1:
+            vers = vers.iloc[len(below) - 1:]
+        state.update((vers.to_json(orient="values"), wait.to_json(orient="values")))
+        if len(wait):
+            state.setTimeoutTimestamp(max(int(wait["_t"].min()) // 1000 + 1, wm_us // 1000 + 1))
+
+    return union.groupBy("_k").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
