@@ -54,7 +54,7 @@ def as_of_join(probes: DataFrame, versions: DataFrame, probe_key: Column, probe_
          .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
          .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))))
     v = (versions.select(version_key.alias("_k"), version_time_us.alias("_t"),
-                         F.struct(version_seq.alias("seq"),
+                         F.struct(version_seq.alias("_seq"),
                                   *[F.col(c) for c in version_payload]).alias("_v"))
          .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
          .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))))
@@ -62,7 +62,7 @@ def as_of_join(probes: DataFrame, versions: DataFrame, probe_key: Column, probe_
     # Last version of each bucket, and for each probed bucket the last version
     # of all earlier buckets (a window over keys x buckets, not over rows).
     bucket_last = v.groupBy("_k", "_b").agg(
-        F.max(F.struct(F.col("_t").alias("t"), F.col("_v.seq").alias("seq"),
+        F.max(F.struct(F.col("_t").alias("t"), F.col("_v._seq").alias("seq"),
                        F.col("_v").alias("v"))).alias("_last"))
     probed = p.select("_k", "_b").distinct()
     marks = (probed.select("_k", "_b", F.lit(0).alias("_src"), F.lit(None).cast(bucket_last.schema["_last"].dataType).alias("_last"))
@@ -78,7 +78,7 @@ def as_of_join(probes: DataFrame, versions: DataFrame, probe_key: Column, probe_
               .unionByName(v.select("_k", "_b", "_t", F.lit(0).alias("_ord"), "_v",
                                     F.lit(None).cast(p.schema["_p"].dataType).alias("_p")))
               .unionByName(seeds))
-    within = (Window.partitionBy("_k", "_b").orderBy("_t", "_ord", F.col("_v.seq"))
+    within = (Window.partitionBy("_k", "_b").orderBy("_t", "_ord", F.col("_v._seq"))
               .rowsBetween(Window.unboundedPreceding, 0))
     matched = (tagged.withColumn("_cur", F.last("_v", ignorenulls=True).over(within))
                .where((F.col("_ord") == 1) & F.col("_cur").isNotNull()))
