@@ -1,8 +1,8 @@
 """File sinks: CSV (plain and partitioned), quarantine folders, registered tables.
 
 CSV options are set so that text survives a round trip unchanged: leading and
-trailing spaces are kept, NULL is written as an empty field and an empty
-string as ``""``.
+trailing spaces are kept and NULL is written as an empty field.  CSV cannot
+tell an empty string from NULL on the way back: both read as NULL.
 """
 
 from __future__ import annotations

@@ -31,6 +31,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [f for f in frames if len(f)]
+    if len(frames) == 1:
+        return frames[0]
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
