@@ -19,6 +19,15 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def looks_like_object(text: Column | str) -> Column:
+    """Cheap test that parsed text is an object: its first non-blank character is ``{``.
+
+    Combine with a successful :func:`parse` of the same text.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+
+
 def is_object(v: Column) -> Column:
     """True when a parsed value is a JSON object (NULL-safe: false for NULL)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
