@@ -12,3 +12,19 @@ The package is organised by what each module does:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value when Spark sends them to Python workers.
+
+    Pandas UDFs and stateful stream functions defined here then run on
+    executors where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -29,8 +29,12 @@ EVERY_10S = {"processingTime": "10 seconds"}
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType | str,
-                max_files_per_trigger: int | None = 1, fmt: str = "parquet") -> DataFrame:
-    """Read a folder as a stream of new files with a declared schema."""
+                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a folder as a stream of new files with a declared schema.
+
+    ``max_files_per_trigger`` bounds the files taken per micro-batch (all
+    new files when None).
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,7 +63,7 @@ def wait(queries: StreamingQuery | list[StreamingQuery]) -> None:
 
 def start_action_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                         root: str | None = None, trigger: dict = EVERY_10S,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest new pipe-delimited action files into a typed Parquet table.
 
     Lines are numbered per file, comment and blank lines skipped, lines with
@@ -155,7 +159,7 @@ JOINED_SCHEMA = "order_id BIGINT, user_id BIGINT, product STRING, amount INT, na
 def start_young_totals(spark: SparkSession, joined: str, table: KeyedTable, checkpoint: str,
                        trigger: dict = EVERY_10S) -> StreamingQuery:
     """Second half: total amount per exact name, upserted into a keyed table."""
-    totals = (file_stream(spark, joined, JOINED_SCHEMA, max_files_per_trigger=None)
+    totals = (file_stream(spark, joined, JOINED_SCHEMA)
               .groupBy("name").agg(F.sum("amount").cast("bigint").alias("total")))
     return _batch_sink(totals, table.write_batch, checkpoint, trigger)
 
@@ -205,7 +209,7 @@ def start_proctime_hourly_avg(spark: SparkSession, source: str, table: KeyedTabl
 
 def start_rolling_count(spark: SparkSession, source: str, target: str, checkpoint: str,
                         root: str | None = None, delay: str = "5 seconds", trigger: dict = EVERY_10S,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rolling three-row count per key over action files read as a stream.
 
     Rows are ordered by event time (then file name and line number) under a
@@ -231,7 +235,7 @@ def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, c
     Reads the joined rows appended by :func:`start_young_join`; within a
     micro-batch rows apply in order id order.
     """
-    rows = file_stream(spark, joined, JOINED_SCHEMA, max_files_per_trigger=None)
+    rows = file_stream(spark, joined, JOINED_SCHEMA)
     changes = changelog_stream(rows, ["name"], ["order_id"], "amount", "sum", "total")
     return _file_sink(changes, target, checkpoint, trigger)
 
