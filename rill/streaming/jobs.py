@@ -262,3 +262,26 @@ def start_conversion(spark: SparkSession, orders_source: str, rates_source: str,
                            probe_carry=["order_id", "currency", "amount"], event_time="_wt")
     out = matched.withColumn("converted", (F.col("amount").cast("bigint") * F.col("r_rate")).cast("bigint"))
     return _file_sink(out, target, checkpoint, trigger)
+
+
+def start_count_changelog(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          trigger: dict = EVERY_10S, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running per-user order count (rows with a product) as an add/withdraw changelog.
+
+    Files arrive in arrival order; within a micro-batch rows apply by
+    ``arrival_time`` then ``order_id``.  The per-user state (count and change
+    number) carries across micro-batches and restarts.
+    """
+    rows = file_stream(spark, source, ORDER_SCHEMA, max_files_per_trigger)
+    changes = changelog_stream(rows, ["user_id"], ["arrival_time", "order_id"], "product", "count", "cnt")
+    return _file_sink(changes, target, checkpoint, trigger)
+
+
+def start_currency_total_changelog(spark: SparkSession, source: str, target: str, checkpoint: str,
+                                   currency: str = "Euro", trigger: dict = EVERY_10S,
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running total of one currency's order amounts as an add/withdraw changelog."""
+    rows = (file_stream(spark, source, ORDER_SCHEMA, max_files_per_trigger)
+            .where(F.col("currency") == currency).withColumn("_all", F.lit(currency)))
+    changes = changelog_stream(rows, ["_all"], ["arrival_time", "order_id"], "amount", "sum", "total")
+    return _file_sink(changes.drop("_all"), target, checkpoint, trigger)
