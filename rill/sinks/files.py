@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -74,3 +75,24 @@ def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> No
     assignment rules, so a value that does not fit fails the job.
     """
     df.write.insertInto(table, overwrite=overwrite)
+
+
+def conform_to(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Cast and rename the columns of ``df`` by position to a declared row type.
+
+    A non-NULL value that does not fit its target type fails the job,
+    whatever the session's ANSI setting.
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    if len(schema.fields) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns for a row type of {len(schema.fields)}")
+    out = []
+    for src, f in zip(df.columns, schema.fields):
+        c = F.col(f"`{src}`")
+        cast = c.try_cast(f.dataType)
+        out.append(F.when(c.isNotNull() & cast.isNull(),
+                          F.raise_error(F.lit(f"value of {src} does not fit {f.dataType.simpleString()}"))
+                          .cast(f.dataType))
+                   .otherwise(cast).alias(f.name))
+    return df.select(*out)

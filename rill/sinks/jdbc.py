@@ -60,3 +60,16 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
      .jdbc(url, staging, properties=properties or {}))
     values = [c for c in df.columns if c not in keys]
     run_statement(merge_statement(table, staging, keys, values, dialect))
+
+
+def jdbc_upsert_handler(url: str, table: str, keys: Sequence[str], run_statement: Callable[[str], None],
+                        properties: dict | None = None, dialect: str = "merge"):
+    """A ``foreachBatch`` handler that upserts each micro-batch's totals by ``keys``.
+
+    The batch id is part of the staging table name, so a replayed batch
+    re-stages and re-merges the same absolute values: a no-op on the target.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_jdbc(batch, url, table, keys, run_statement, staging_table=f"{table}_staging_{batch_id}",
+                    properties=properties, dialect=dialect)
+    return handle

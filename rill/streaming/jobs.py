@@ -41,8 +41,18 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.load(path)
 
 
+def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict = EVERY_10S,
+                    mode: str = "append", fmt: str = "parquet") -> StreamingQuery:
+    """Write a streaming DataFrame to files (Parquet, CSV, ...) with exactly-once commits."""
+    return _file_sink(df, path, checkpoint, trigger, mode, fmt)
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append",
                fmt: str = "parquet") -> StreamingQuery:
+    if fmt == "csv":
+        from rill.sinks.files import CSV_OPTIONS
+        return (df.writeStream.format("csv").options(**CSV_OPTIONS).outputMode(mode).option("path", path)
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     return (df.writeStream.format(fmt).outputMode(mode).option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
