@@ -187,7 +187,7 @@ def euro_amount_changelog(spark: SparkSession, folder: str, currency: str = "Eur
                              kind="sum", value="amount", out="total")
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# Expected-result SQL (DuckDB dialect) over the stored tables.
 
 ORDER_COUNT_BY_USER_SQL = "SELECT user_id, count(product) AS cnt FROM order_events GROUP BY user_id"
 

@@ -83,7 +83,7 @@ def user_hourly_converted_spend(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("user_id", utc_from_epoch_ms(F.col("_start") + F.lit(HOUR_MS)).alias("hour_end"), "spend")
 
 
-# Reference SQL (DuckDB dialect) over the stored tables.
+# Expected-result SQL (DuckDB dialect) over the stored tables.
 
 RATE_SNAPSHOT_AS_OF_SQL = """
 SELECT r_currency, arg_max(rate_id, (rate_time, rate_id)) AS rate_id,

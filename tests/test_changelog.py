@@ -2,9 +2,9 @@ from pyspark.sql import functions as F
 
 from rill.operators.changelog import retract_changelog
 
-# Timed orders of the recorded example (user, product, amount, rowtime).
-ORDERS = [("qxy", "beer", 3, 1592726256000), ("李志刚", "diaper", 4, 1592726257000),
-          ("常保平", "rubber", 2, 1592726258000), ("qxy", "rubber", 2, 1592726299000)]
+# A small worked example of timed orders (user, product, amount, rowtime).
+ORDERS = [("ana", "beer", 3, 1592726256000), ("张三", "diaper", 4, 1592726257000),
+          ("李四", "rubber", 2, 1592726258000), ("ana", "rubber", 2, 1592726299000)]
 
 
 def test_count_changelog_of_example(spark):
@@ -12,8 +12,8 @@ def test_count_changelog_of_example(spark):
     out = retract_changelog(df, ["user"], ["rowtime"], F.floor(F.col("rowtime") / 20000),
                             kind="count", value="product", out="cnt")
     got = sorted(tuple(r) for r in out.collect())
-    assert got == sorted([("qxy", 1, True, 1), ("李志刚", 1, True, 1), ("常保平", 1, True, 1),
-                          ("qxy", 2, False, 1), ("qxy", 2, True, 2)])
+    assert got == sorted([("ana", 1, True, 1), ("张三", 1, True, 1), ("李四", 1, True, 1),
+                          ("ana", 2, False, 1), ("ana", 2, True, 2)])
 
 
 def test_sum_changelog_of_rates(spark):

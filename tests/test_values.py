@@ -16,14 +16,14 @@ def test_values_widen_and_conform(spark):
 
 
 def test_named_view_filter_swap(spark):
-    df = spark.createDataFrame([(1, "hello"), (2, "qxy"), (3, "no")], "a long, b string")
+    df = spark.createDataFrame([(1, "hello"), (2, "ana"), (3, "no")], "a long, b string")
     register_view(df, "pairs", ["f0", "f1"])
     got = spark.sql("SELECT true AS is_add, f1, f0 FROM pairs WHERE f0 <> 3").collect()
-    assert [tuple(r) for r in got] == [(True, "hello", 1), (True, "qxy", 2)]
+    assert [tuple(r) for r in got] == [(True, "hello", 1), (True, "ana", 2)]
 
 
 def test_delimited_view(spark, tmp_path):
-    (tmp_path / "w.csv").write_text("1,Fqsf\n2,F2d\n#note\n3,qxy\nx,bad\n", encoding="utf-8")
+    (tmp_path / "w.csv").write_text("1,Fqsf\n2,F2d\n#note\n3,ana\nx,bad\n", encoding="utf-8")
     register_delimited_view(spark, "words", str(tmp_path), "count INT, word STRING", sep=",")
     got = spark.sql("SELECT count, word FROM words WHERE word LIKE 'F%' UNION ALL "
                     "SELECT count, word FROM words WHERE word = 'bad'").collect()
