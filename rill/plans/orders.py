@@ -19,7 +19,7 @@ from rill.operators.aggregates import count_non_null, distinct_rows, integer_ave
 from rill.operators.changelog import retract_changelog
 from rill.operators.lateness import late_rows
 from rill.session import work_dir
-from rill.sinks.files import insert_by_position, register_sink_table
+from rill.sinks.files import conform_to, insert_by_position, register_sink_table
 from rill.sources.tables import load
 
 
@@ -131,7 +131,7 @@ def order_sink_conform(spark: SparkSession, folder: str, target: str | None = No
                                        utc_from_epoch_ms("rowtime").alias("rowtime"))
     path = target or work_dir(spark, "order-sink")
     table = register_sink_table(spark, "order_sink", ORDER_SINK_SCHEMA, path)
-    insert_by_position(src, table)
+    insert_by_position(conform_to(src, ORDER_SINK_SCHEMA), table)
     return spark.table(table)
 
 
