@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -59,22 +60,26 @@ def test_user_counts_upsert_across_restarts(spark, tmp_path):
     assert {tuple(r) for r in table.read(spark).collect()} == {(7, 3), (None, 1), (8, 1)}
 
 
-def test_changelog_stream_equals_batch_changelog(spark, tmp_path):
-    rows = [(i, k, v) for i, (k, v) in enumerate(
+@pytest.mark.parametrize("key_groups", [1, 64])
+@pytest.mark.parametrize("kind", ["sum", "count"])
+def test_changelog_stream_equals_batch_changelog(spark, tmp_path, key_groups, kind):
+    rows = [(i, k, v, None if v is None else f"w{v}") for i, (k, v) in enumerate(
         [("a", 1), ("b", None), ("a", 0), ("a", 2), ("b", 3), (None, 4), ("a", None), ("b", -3), ("a", 5)])]
-    schema = pa.schema([("id", pa.int64()), ("k", pa.string()), ("v", pa.int64())])
+    schema = pa.schema([("id", pa.int64()), ("k", pa.string()), ("v", pa.int64()), ("w", pa.string())])
+    value = "v" if kind == "sum" else "w"
     src = str(tmp_path / "src")
     for j in range(3):
         part = rows[j * 3:(j + 1) * 3]
         _put(src, f"p{j}.parquet", pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema), 100 + j)
-    stream = jobs.file_stream(spark, src, "id long, k string, v long")
-    q = (changelog_stream(stream, ["k"], ["id"], "v", "sum", "total").writeStream.format("parquet")
+    stream = jobs.file_stream(spark, src, "id long, k string, v long, w string")
+    q = (changelog_stream(stream, ["k"], ["id"], value, kind, "total", key_groups=key_groups)
+         .writeStream.format("parquet")
          .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
          .trigger(availableNow=True).start())
     jobs.wait(q)
     got = sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()), key=str)
-    batch = spark.createDataFrame(rows, "id long, k string, v long")
-    want = sorted((tuple(r) for r in retract_changelog(batch, ["k"], ["id"], F.col("id"), "sum", "v", "total")
+    batch = spark.createDataFrame(rows, "id long, k string, v long, w string")
+    want = sorted((tuple(r) for r in retract_changelog(batch, ["k"], ["id"], F.col("id"), kind, value, "total")
                    .collect()), key=str)
     assert got == want
 
