@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rill.functions import json as J
 from rill.functions.text import field, split_fields
 from rill.session import work_dir
-from rill.sinks.files import write_quarantine
 from rill.sources.tables import load
 
 
