@@ -124,24 +124,28 @@ def changelog_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 # ------------------------------------------------------------ rolling count
 
 def rolling_count_stream(df: DataFrame, key: str, event_ms: str, order_by: Sequence[str],
-                         carry: Sequence[str], rows: int = 3, out: str = "rolling_count") -> DataFrame:
+                         carry: Sequence[str], rows: int = 3, out: str = "rolling_count",
+                         key_groups: int = 64) -> DataFrame:
     """``count(key) OVER (PARTITION BY key ORDER BY order_by ROWS rows-1 PRECEDING)``
     on a watermarked stream.
 
     Rows wait in state until the watermark passes their event time (epoch ms
     in ``event_ms``), then leave in order with their count; late rows are
-    dropped.  The state keeps the waiting rows and how many rows of the key
-    have left (capped at ``rows``).  Output: ``carry`` columns plus ``out``.
+    dropped.  Keys are hashed into ``key_groups`` state groups, each processed
+    by one vectorised pandas call; a group's state holds how many rows of each
+    key have left (capped at ``rows``) and the rows still waiting.  Output:
+    ``carry`` columns (which include ``key``) plus ``out``.
     """
     fields = [df.schema[c] for c in carry]
     out_schema = T.StructType([*fields, T.StructField(out, T.LongType())])
-    state_schema = T.StructType([T.StructField("emitted", T.LongType()),
+    state_schema = T.StructType([T.StructField("emitted", T.StringType()),
                                  T.StructField("waiting", T.StringType())])
-    cols = list(dict.fromkeys([*carry, event_ms, *order_by]))
+    cols = list(dict.fromkeys([*carry, key, event_ms, *order_by]))
 
-    def step(k, frames, state: GroupState):
+    def step(group, frames, state: GroupState):
         wm = state.getCurrentWatermarkMs()
-        emitted, waiting = state.get if state.exists else (0, "[]")
+        emitted_json, waiting = state.get if state.exists else ("{}", "[]")
+        emitted = json.loads(emitted_json)
         buf = pd.DataFrame(json.loads(waiting), columns=cols)
         new = _concat(frames)
         if not new.empty:
@@ -151,20 +155,29 @@ def rolling_count_stream(df: DataFrame, key: str, event_ms: str, order_by: Seque
         ready = buf[buf[event_ms] < wm].sort_values(list(order_by), kind="stable")
         rest = buf[buf[event_ms] >= wm]
         if len(ready):
-            pos = emitted + np.arange(1, len(ready) + 1)
-            counts = np.minimum(pos, rows) if k[0] is not None else np.zeros(len(ready), dtype="int64")
-            emitted = int(min(pos[-1], rows))
+            ready = ready.reset_index(drop=True)
+            ready["_gid"] = ready.groupby(key, dropna=False, sort=False).ngroup()
+            ready = ready.sort_values("_gid", kind="stable").reset_index(drop=True)
+            gid = ready["_gid"].to_numpy()
+            firsts = pd.Series(np.arange(len(ready))).groupby(gid).first().sort_index().to_numpy()
+            names = [json.dumps(None if pd.isna(ready.loc[i, key]) else ready.loc[i, key]) for i in firsts]
+            before = np.array([emitted.get(n, 0) for n in names], dtype="int64")[gid]
+            pos = before + pd.Series(gid).groupby(gid).cumcount().to_numpy() + 1
+            counts = np.where(ready[key].isna().to_numpy(), 0, np.minimum(pos, rows))
+            lasts = pd.Series(np.arange(len(ready))).groupby(gid).last().sort_index().to_numpy()
+            for n, i in zip(names, lasts):
+                emitted[n] = int(min(pos[i], rows))
             result = ready[list(carry)].copy()
             result[out] = counts.astype("int64")
             yield result
+        state.update((json.dumps(emitted), rest.to_json(orient="values")))
         if len(rest):
-            state.update((emitted, rest.to_json(orient="values")))
             state.setTimeoutTimestamp(max(int(rest[event_ms].min()) + 1, wm + 1))
-        else:
-            state.update((emitted, "[]"))
 
-    return df.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    group = F.pmod(F.xxhash64(F.col(key)), F.lit(key_groups))
+    return (df.withColumn("_kg", group).groupBy("_kg")
+            .applyInPandasWithState(step, out_schema, state_schema, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 # ------------------------------------------------------------------ as-of join

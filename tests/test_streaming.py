@@ -115,3 +115,28 @@ def test_as_of_stream_equals_batch(spark, tmp_path):
         "order_id", "rate_id", "r_rate", "converted").collect())
     assert got == want
     assert (1, 12, 101, 202) in got and (4, 14, 103, 206) in got and all(r[0] != 3 for r in got)
+
+
+@pytest.mark.parametrize("key_groups", [1, 16])
+def test_rolling_stream_equals_batch_for_in_order_input(spark, tmp_path, key_groups):
+    from rill.operators.rolling import rolling_key_count
+    from rill.streaming.stateful import rolling_count_stream
+    keys = ["a", "b", None, "a", "a", "B", "a", None, "b", "a"]
+    rows = [("f", i + 1, k, 1_000_000 + 20_000 * i) for i, k in enumerate(keys)]
+    # Made-up closing rows far in the future, in two later files, release every real row.
+    files = [rows[:4], rows[4:7], rows[7:], [("zz", 1, "zz", 10 ** 12)], [("zz", 2, "zz", 10 ** 12)]]
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("a", pa.string()),
+                        ("rowtime", pa.int64())])
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    for i, part in enumerate(files):
+        _put(src, f"p{i}.parquet", pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema), 100 + i)
+        stream = (jobs.file_stream(spark, src, "file_name string, line_no int, a string, rowtime long")
+                  .withColumn("event_time", F.timestamp_millis("rowtime")).withWatermark("event_time", "5 seconds"))
+        counted = rolling_count_stream(stream, "a", "rowtime", ["rowtime", "file_name", "line_no"],
+                                       ["file_name", "line_no", "a", "rowtime"], key_groups=key_groups)
+        jobs.wait(jobs.start_file_sink(counted, f"{base}/out", f"{base}/ck", trigger=NOW))
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{base}/out").where("file_name = 'f'").collect()), key=str)
+    batch = spark.createDataFrame(rows, "file_name string, line_no int, a string, rowtime long")
+    want = sorted((tuple(r) for r in rolling_key_count(batch, "a", ["rowtime", "file_name", "line_no"], "rowtime")
+                   .select("file_name", "line_no", "a", "rowtime", "rolling_count").collect()), key=str)
+    assert got == want
