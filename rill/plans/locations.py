@@ -23,7 +23,10 @@ def location_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Queue records to ``(topic, kafka_partition, kafka_offset, line)``: the value as UTF-8 text."""
+    """Queue records to ``(topic, kafka_partition, kafka_offset, line)``: the value as UTF-8 text.
+
+    Works on the stored records and on a stream of them alike.
+    """
     return records.select("topic", "kafka_partition", "kafka_offset",
                           F.col("value").cast("string").alias("line"))
 

@@ -295,3 +295,22 @@ def start_currency_total_changelog(spark: SparkSession, source: str, target: str
             .where(F.col("currency") == currency).withColumn("_all", F.lit(currency)))
     changes = changelog_stream(rows, ["_all"], ["arrival_time", "order_id"], "amount", "sum", "total")
     return _file_sink(changes.drop("_all"), target, checkpoint, trigger)
+
+
+LOCATION_RECORD_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, msg_key STRING, value STRING, "
+                          "kafka_time TIMESTAMP_NTZ")
+
+
+def start_feed_decode(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
+                      trigger: dict = EVERY_10S) -> StreamingQuery:
+    """Decode a stream of queue records into ``(topic, kafka_partition, kafka_offset, line)``.
+
+    ``records`` is either the topic as :func:`rill.sources.queue.read_topic`
+    returns it (earliest offsets first, consumed offsets kept in
+    ``checkpoint``; the value already decoded as ``line``) or a stream of
+    stored records with a ``value`` column.  Every record gives one row, NULL
+    and malformed values included.
+    """
+    text = F.col("line") if "line" in records.columns else F.col("value").cast("string")
+    decoded = records.select("topic", "kafka_partition", "kafka_offset", text.alias("line"))
+    return _file_sink(decoded, target, checkpoint, trigger)
