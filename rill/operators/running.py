@@ -98,3 +98,23 @@ def running_aggregates(df: DataFrame, specs: Sequence[tuple[str, str, str, bool]
     if keep_bucket_keys:
         keep += ["_rk", "_rb"]
     return joined.select(*keep, *out)
+
+
+def choose_bucket_width(df: DataFrame, partition_by: Sequence[str], time_value: Column,
+                        target_rows: int = 4_000_000, probe_width: int = 3_600_000_000,
+                        min_width: int = 1_000_000, max_width: int = 86_400_000_000) -> int:
+    """A bucket width (in the unit of ``time_value``, microseconds by default) that
+    keeps the busiest ``(key, bucket)`` near ``target_rows`` rows.
+
+    Counts rows per key and ``probe_width`` slice (one partial aggregate, a
+    single number returned to the driver) and scales the probe width by
+    ``target_rows / busiest slice``, assuming rows spread evenly inside a
+    slice.  The result lies in ``[min_width, max_width]``.
+    """
+    key = [F.col(c) for c in partition_by]
+    busiest = (df.groupBy(*key, F.floor(time_value / F.lit(probe_width)).alias("_s"))
+               .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0])
+    if not busiest:
+        return max_width
+    width = int(probe_width * target_rows / busiest)
+    return max(min_width, min(max_width, width))

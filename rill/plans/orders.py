@@ -18,6 +18,7 @@ from rill.functions.udfs import register_int_add, register_int_add_sql, register
 from rill.operators.aggregates import count_non_null, distinct_rows, integer_average, record_multiplicity
 from rill.operators.changelog import retract_changelog
 from rill.operators.lateness import late_rows
+from rill.operators.running import choose_bucket_width
 from rill.session import work_dir
 from rill.sinks.files import conform_to, insert_by_position, register_sink_table
 from rill.sources.tables import load
@@ -165,24 +166,35 @@ def order_projection(df: DataFrame) -> DataFrame:
             .select(F.lit(True).alias("is_add"), "product", "amount"))
 
 
+def _bucket_us(df: DataFrame, keys: list[str], bucket_seconds: int | None) -> int:
+    """The arrival-time bucket width in microseconds; ``None`` sizes it from the data."""
+    if bucket_seconds is None:
+        return choose_bucket_width(df, keys, epoch_us_of("arrival_time"))
+    return bucket_seconds * 1_000_000
+
+
 def order_user_count_changelog(spark: SparkSession, folder: str,
-                               bucket_seconds: int = 600) -> DataFrame:
+                               bucket_seconds: int | None = 600) -> DataFrame:
     """Running per-user order count (rows with a product) as add/withdraw changes.
 
     Rows are taken in arrival order (``arrival_time``, then ``order_id``).
+    ``bucket_seconds`` cuts each user's history into arrival-time slices that
+    run in parallel; ``None`` sizes the slices from the data so the busiest
+    user-slice stays a few million rows.
     """
     o = orders(spark, folder).select("user_id", "product", "arrival_time", "order_id")
-    bucket = F.floor(epoch_us_of("arrival_time") / F.lit(bucket_seconds * 1_000_000))
+    bucket = F.floor(epoch_us_of("arrival_time") / F.lit(_bucket_us(o, ["user_id"], bucket_seconds)))
     return retract_changelog(o, ["user_id"], ["arrival_time", "order_id"], bucket,
                              kind="count", value="product", out="cnt")
 
 
 def euro_amount_changelog(spark: SparkSession, folder: str, currency: str = "Euro",
-                          bucket_seconds: int = 600) -> DataFrame:
-    """Running total of one currency's order amounts as add/withdraw changes."""
+                          bucket_seconds: int | None = 600) -> DataFrame:
+    """Running total of one currency's order amounts as add/withdraw changes
+    (``bucket_seconds=None`` sizes the arrival-time slices from the data)."""
     o = (orders(spark, folder).where(F.col("currency") == currency)
          .select("amount", "arrival_time", "order_id"))
-    bucket = F.floor(epoch_us_of("arrival_time") / F.lit(bucket_seconds * 1_000_000))
+    bucket = F.floor(epoch_us_of("arrival_time") / F.lit(_bucket_us(o, [], bucket_seconds)))
     return retract_changelog(o, [], ["arrival_time", "order_id"], bucket,
                              kind="sum", value="amount", out="total")
 

@@ -39,3 +39,10 @@ def test_folding_gives_batch_count(spark, sf001):
     log = order_user_count_changelog(spark, sf001, bucket_seconds=3600)
     last = (log.where("is_add").groupBy("user_id").agg(F.max_by("cnt", "change_no").alias("cnt")))
     assert {tuple(r) for r in last.collect()} == {tuple(r) for r in order_count_by_user(spark, sf001).collect()}
+
+
+def test_auto_bucket_width_gives_same_changelog(spark, sf001):
+    from rill.plans.orders import euro_amount_changelog
+    fixed = sorted(tuple(r) for r in euro_amount_changelog(spark, sf001).collect())
+    auto = sorted(tuple(r) for r in euro_amount_changelog(spark, sf001, bucket_seconds=None).collect())
+    assert fixed == auto and len(fixed) > 0

@@ -91,3 +91,13 @@ def test_late_rows_against_brute_force(spark):
             if r["rowtime"] < wm:
                 want.add((r["id"], wm, wm - r["rowtime"]))
     assert got == want and len(want) > 0
+
+
+def test_bucket_width_shrinks_for_hot_keys(spark):
+    from rill.operators.running import choose_bucket_width
+    even = spark.range(10_000).select((F.col("id") % 100).alias("k"), (F.col("id") * 3_600_000).alias("t"))
+    hot = spark.range(10_000).select(F.lit(1).alias("k"), (F.col("id") * 360).alias("t"))
+    w_even = choose_bucket_width(even, ["k"], F.col("t"), target_rows=100, probe_width=3_600_000_000)
+    w_hot = choose_bucket_width(hot, ["k"], F.col("t"), target_rows=100, probe_width=3_600_000_000)
+    assert w_hot < w_even
+    assert w_hot == 36_000_000
