@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions.time import HOUR_MS, epoch_us_of, utc_from_epoch_ms
+from rill.operators.running import choose_bucket_width
 from rill.operators.temporal import as_of_join, snapshot_as_of
 from rill.sources.tables import load
 
@@ -31,19 +32,23 @@ def rate_snapshot_as_of(spark: SparkSession, folder: str,
 
 
 def convert_orders(orders: DataFrame, rate_history: DataFrame, probe: str = "arrival",
-                   bucket_seconds: int = 900) -> DataFrame:
+                   bucket_seconds: int | None = 900) -> DataFrame:
     """Price orders at the rate version of their exact currency text.
 
     ``probe="arrival"`` uses ``arrival_time`` (processing time); ``"event"``
     uses ``rowtime`` (event time, epoch ms).  Adds ``rate_id``, ``r_rate`` and
     ``converted = amount * r_rate`` (BIGINT; NULL when either is NULL).
-    Unmatched orders are dropped; duplicates stay.
+    Unmatched orders are dropped; duplicates stay.  ``bucket_seconds`` cuts
+    each currency's time axis into slices joined in parallel; ``None`` sizes
+    them from the orders so the busiest currency-slice stays a few million rows.
     """
     probe_us = epoch_us_of("arrival_time") if probe == "arrival" else F.col("rowtime") * F.lit(1000)
+    bucket_us = (choose_bucket_width(orders, ["currency"], probe_us) if bucket_seconds is None
+                 else bucket_seconds * 1_000_000)
     joined = as_of_join(orders, rate_history, probe_key=F.col("currency"), probe_time_us=probe_us,
                         version_key=F.col("r_currency"), version_time_us=epoch_us_of("rate_time"),
                         version_seq=F.col("rate_id"), version_payload=["rate_id", "r_rate"],
-                        bucket_us=bucket_seconds * 1_000_000)
+                        bucket_us=bucket_us)
     return joined.withColumn("converted", (F.col("amount").cast("bigint") * F.col("r_rate")).cast("bigint"))
 
 

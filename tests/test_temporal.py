@@ -53,3 +53,13 @@ def test_snapshot_uses_latest_version_even_when_null(spark):
     got = {tuple(r) for r in snapshot_as_of(df, "r_currency", "rate_time", "rate_id", at, ["r_rate"])
            .select("r_currency", "rate_id", "r_rate").collect()}
     assert got == {("Euro", 2, None), ("Yen", 5, 4)}
+
+
+def test_conversion_with_sized_buckets_matches_fixed(spark, sf001):
+    from rill.plans.rates import convert_orders
+    o = spark.read.parquet(f"{sf001}/order_events.parquet")
+    r = spark.read.parquet(f"{sf001}/currency_rates.parquet")
+    fixed = sorted(tuple(x) for x in convert_orders(o, r, "event").select("order_id", "rate_id").collect())
+    sized = sorted(tuple(x) for x in convert_orders(o, r, "event", bucket_seconds=None)
+                   .select("order_id", "rate_id").collect())
+    assert fixed == sized and len(fixed) > 0
