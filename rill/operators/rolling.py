@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.operators.running import running_aggregates
+from rill.operators.running import choose_bucket_width, running_aggregates
 
 
 def rolling_key_count(df: DataFrame, key: str, order_by: Sequence[str | Column],
                       time_col: str, rows: int = 3, out: str = "rolling_count",
-                      bucket_ms: int = 600_000) -> DataFrame:
+                      bucket_ms: int | None = 600_000) -> DataFrame:
     """``count(key) OVER (PARTITION BY key ORDER BY ... ROWS BETWEEN n-1 PRECEDING
     AND CURRENT ROW)`` for every row.
 
@@ -21,8 +21,12 @@ def rolling_key_count(df: DataFrame, key: str, order_by: Sequence[str | Column],
     The position is a running row count computed per ``(key, time bucket)``
     and offset by the earlier buckets, so a hot key is spread over many tasks
     instead of one (see :mod:`rill.operators.running`).  ``time_col`` must be
-    the first ``order_by`` column.
+    the first ``order_by`` column; ``bucket_ms=None`` sizes the buckets from
+    the data.
     """
+    if bucket_ms is None:
+        bucket_ms = choose_bucket_width(df, [key], F.col(time_col), probe_width=3_600_000, min_width=1_000,
+                                        max_width=86_400_000)
     bucket = F.floor(F.col(time_col) / F.lit(bucket_ms))
     counted = running_aggregates(
         df.withColumn("_one", F.lit(1)), [("_pos", "count", "_one", True)],

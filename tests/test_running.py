@@ -101,3 +101,19 @@ def test_bucket_width_shrinks_for_hot_keys(spark):
     w_hot = choose_bucket_width(hot, ["k"], F.col("t"), target_rows=100, probe_width=3_600_000_000)
     assert w_hot < w_even
     assert w_hot == 36_000_000
+
+
+def test_sized_buckets_keep_results(spark, sf001):
+    from rill.plans.actions import action_lines_tolerant_load
+    rows = action_lines_tolerant_load(spark, sf001).where("rowtime IS NOT NULL")
+    order = ["rowtime", "file_name", "line_no"]
+    fixed = sorted(tuple(r) for r in rolling_key_count(rows, "a", order, "rowtime")
+                   .select("line_no", "file_name", "rolling_count").collect())
+    sized = sorted(tuple(r) for r in rolling_key_count(rows, "a", order, "rowtime", bucket_ms=None)
+                   .select("line_no", "file_name", "rolling_count").collect())
+    assert fixed == sized
+    from rill.plans.orders import orders
+    o = orders(spark, sf001).select("order_id", "rowtime", "arrival_time")
+    a = sorted(tuple(r) for r in late_rows(o, "rowtime", "arrival_time", 10_000).collect())
+    b = sorted(tuple(r) for r in late_rows(o, "rowtime", "arrival_time", 10_000, bucket_seconds=None).collect())
+    assert a == b and len(a) > 0
