@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
-    """Text to ``VARIANT``; NULL when the text is NULL or not valid JSON."""
+    """Text to ``VARIANT``; NULL when the text is NULL or not valid JSON.
+
+    The parser ignores what follows the first value, so the text is read as the
+    first of two array elements: anything after the document breaks that array.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text)
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.array_size(both) == 2, F.get(both, F.lit(0)))
 
 
 def looks_like_object(text: Column | str) -> Column:

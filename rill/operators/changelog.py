@@ -39,8 +39,9 @@ def retract_changelog(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     first = F.col("_seen") == 0
     changed = (~first) & ~F.col("_cur").eqNullSafe(F.col("_prev"))
     run = run.withColumn("_chg", F.when(changed, F.lit(1)).otherwise(F.lit(0)))
+    # Rows that tie in ``order_by`` keep the places that their running values came from.
     numbered = running_aggregates(run, [("_nchg", "sum", "_chg", True)],
-                                  partition_by=partition_by, order_by=order_by, bucket=None,
+                                  partition_by=partition_by, order_by=[*order_by, "_seen"], bucket=None,
                                   frame="rows")
     change_no = (F.lit(1) + F.col("_nchg")).cast("bigint")
     add = F.struct(change_no.alias("change_no"), F.lit(True).alias("is_add"), F.col("_cur").alias("v"))

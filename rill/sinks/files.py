@@ -1,7 +1,8 @@
 """File sinks: CSV (plain and partitioned), quarantine folders, registered tables.
 
 CSV options are set so that text survives a round trip unchanged: leading and
-trailing spaces are kept and NULL is written as an empty field.  CSV cannot
+trailing spaces are kept, line breaks are written as escape sequences, so that files
+can still be read in splits, and NULL is written as an empty field.  CSV cannot
 tell an empty string from NULL on the way back: both read as NULL.
 """
 
@@ -22,10 +23,30 @@ CSV_OPTIONS = {
 }
 
 
+#: Text and the escape sequence that stands for it in a file, the escape character itself first.
+ESCAPES = {"\x1b": "\x1b0", "\n": "\x1b1", "\r": "\x1b2"}
+
+
+def _replace_text(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
+    columns = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            for old, new in pairs.items():
+                value = F.replace(value, F.lit(old), F.lit(new))
+        columns.append(value.alias(field.name))
+    return df.select(*columns)
+
+
+def escape_breaks(df: DataFrame) -> DataFrame:
+    """``df`` with the line breaks of its texts as escape sequences, as :func:`read_csv` expects them."""
+    return _replace_text(df, ESCAPES)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: str | list[str] | None = None,
               sep: str = ",", mode: str = "errorifexists") -> None:
     """Write ``df`` as headerless CSV under ``path``."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep)
+    writer = escape_breaks(df).write.mode(mode).options(**CSV_OPTIONS).option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -38,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
     declared schema, so a day string keeps its text.
     """
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
-    return spark.read.schema(schema).options(**opts).option("sep", sep).csv(path)
+    stored = spark.read.schema(schema).options(**opts).option("sep", sep).csv(path)
+    return _replace_text(stored, {new: old for old, new in reversed(ESCAPES.items())})
 
 
 def write_csv_partitioned(spark: SparkSession, df: DataFrame, path: str,

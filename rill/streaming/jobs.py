@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rill.functions.time import day_string, epoch_us_of, utc_now
 from rill.plans.envelopes import unwrap
 from rill.plans.orders import order_projection
+from rill.sinks.files import CSV_OPTIONS, escape_breaks
 from rill.sources.delimited import ACTION_SCHEMA, parse_lines, read_lines
+from rill.streaming.changelog import StreamChangelog
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.stateful import as_of_stream, changelog_stream, rolling_count_stream
+from rill.streaming.stateful import as_of_stream, rolling_count_stream
 
 NOW = {"availableNow": True}
 EVERY_10S = {"processingTime": "10 seconds"}
@@ -50,8 +52,7 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict = E
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append",
                fmt: str = "parquet") -> StreamingQuery:
     if fmt == "csv":
-        from rill.sinks.files import CSV_OPTIONS
-        return (df.writeStream.format("csv").options(**CSV_OPTIONS).outputMode(mode).option("path", path)
+        return (escape_breaks(df).writeStream.format("csv").options(**CSV_OPTIONS).outputMode(mode).option("path", path)
                 .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     return (df.writeStream.format(fmt).outputMode(mode).option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -246,8 +247,8 @@ def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, c
     micro-batch rows apply in order id order.
     """
     rows = file_stream(spark, joined, JOINED_SCHEMA)
-    changes = changelog_stream(rows, ["name"], ["order_id"], "amount", "sum", "total")
-    return _file_sink(changes, target, checkpoint, trigger)
+    changes = StreamChangelog(target, ["name"], ["order_id"], F.floor(F.col("order_id") / 1_000_000), "amount", "sum", "total")
+    return _batch_sink(rows, changes.write_batch, checkpoint, trigger, "append")
 
 
 RATE_SCHEMA = "rate_id BIGINT, r_currency STRING, r_rate BIGINT, rate_time TIMESTAMP_NTZ"
@@ -274,6 +275,10 @@ def start_conversion(spark: SparkSession, orders_source: str, rates_source: str,
     return _file_sink(out, target, checkpoint, trigger)
 
 
+def _hour_of_arrival() -> Column:
+    return F.floor(epoch_us_of("arrival_time") / 3_600_000_000)
+
+
 def start_count_changelog(spark: SparkSession, source: str, target: str, checkpoint: str,
                           trigger: dict = EVERY_10S, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running per-user order count (rows with a product) as an add/withdraw changelog.
@@ -283,8 +288,8 @@ def start_count_changelog(spark: SparkSession, source: str, target: str, checkpo
     number) carries across micro-batches and restarts.
     """
     rows = file_stream(spark, source, ORDER_SCHEMA, max_files_per_trigger)
-    changes = changelog_stream(rows, ["user_id"], ["arrival_time", "order_id"], "product", "count", "cnt")
-    return _file_sink(changes, target, checkpoint, trigger)
+    changes = StreamChangelog(target, ["user_id"], ["arrival_time", "order_id"], _hour_of_arrival(), "product", "count", "cnt")
+    return _batch_sink(rows, changes.write_batch, checkpoint, trigger, "append")
 
 
 def start_currency_total_changelog(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -292,9 +297,9 @@ def start_currency_total_changelog(spark: SparkSession, source: str, target: str
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running total of one currency's order amounts as an add/withdraw changelog."""
     rows = (file_stream(spark, source, ORDER_SCHEMA, max_files_per_trigger)
-            .where(F.col("currency") == currency).withColumn("_all", F.lit(currency)))
-    changes = changelog_stream(rows, ["_all"], ["arrival_time", "order_id"], "amount", "sum", "total")
-    return _file_sink(changes.drop("_all"), target, checkpoint, trigger)
+            .where(F.col("currency") == currency))
+    changes = StreamChangelog(target, ["currency"], ["arrival_time", "order_id"], _hour_of_arrival(), "amount", "sum", "total")
+    return _batch_sink(rows, changes.write_batch, checkpoint, trigger, "append")
 
 
 LOCATION_RECORD_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, msg_key STRING, value STRING, "

@@ -4,7 +4,6 @@ Each operator keeps a small state per key across micro-batches and works on
 whole pandas frames (numpy cumulative sums, sorted searches), never row by
 row.  Output rows are final when emitted (append mode).
 
-* :func:`changelog_stream` - add/withdraw changes of a running count or sum;
 * :func:`rolling_count_stream` - ``count(key) OVER (ROWS n-1 PRECEDING)`` in
   event-time order, releasing rows once the watermark passes them;
 * :func:`as_of_stream` - probes joined to the version of their key in force
@@ -36,91 +35,6 @@ def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
-# ---------------------------------------------------------------- changelog
-
-def changelog_stream(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
-                     kind: str, out: str, key_groups: int = 64) -> DataFrame:
-    """Add/withdraw changelog of a running ``count`` (non-NULL) or ``sum`` of ``value``.
-
-    Within a micro-batch a key's rows are applied in ``order_by`` order.  A
-    key's first row emits an add (change 1); a row that changes the result
-    emits a withdrawal of the old value and an add of the new one with the
-    next change number; other rows emit nothing.  Output columns: ``keys``,
-    ``change_no`` (BIGINT), ``is_add`` (BOOLEAN), ``out`` (BIGINT).
-
-    Keys are hashed into ``key_groups`` state groups; each group's rows are
-    processed in one vectorised pandas call (cumulative sums per key), and the
-    group's state maps each key to its change number and running value.  This
-    keeps the Python calls per micro-batch bounded by the group count rather
-    than the number of distinct keys.
-    """
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = T.StructType([*key_fields,
-                               T.StructField("change_no", T.LongType()),
-                               T.StructField("is_add", T.BooleanType()),
-                               T.StructField(out, T.LongType())])
-    state_schema = T.StructType([T.StructField("keys", T.StringType())])
-    is_count = kind == "count"
-
-    def step(group, frames, state: GroupState):
-        pdf = _concat(frames)
-        if pdf.empty:
-            return
-        known = json.loads(state.get[0]) if state.exists else {}
-        pdf = pdf.sort_values(list(order_by), kind="stable").reset_index(drop=True)
-        pdf["_gid"] = pdf.groupby(list(keys), dropna=False, sort=False).ngroup()
-        # Rows of one key next to each other, in order, so shifts stay within a key.
-        pdf = pdf.sort_values("_gid", kind="stable").reset_index(drop=True)
-        gid = pdf["_gid"].to_numpy()
-        firsts = pd.Series(np.arange(len(pdf))).groupby(gid).first().sort_index().to_numpy()
-        names = [json.dumps([None if pd.isna(v) else (v.item() if hasattr(v, "item") else v)
-                             for v in pdf.loc[i, list(keys)]]) for i in firsts]
-        init = [known.get(n, [0, 0, is_count, False]) for n in names]
-        changes0 = np.array([x[0] for x in init], dtype="int64")[gid]
-        total0 = np.array([x[1] for x in init], dtype="int64")[gid]
-        has0 = np.array([x[2] for x in init], dtype=bool)[gid]
-        seen0 = np.array([x[3] for x in init], dtype=bool)[gid]
-        vals = pdf[value]
-        present = vals.notna().to_numpy()
-        if is_count:
-            step_values = present.astype("int64")
-        else:
-            step_values = np.where(present, vals.fillna(0).to_numpy(dtype="int64"), 0)
-        by = pd.Series(gid)
-        cum = pd.Series(step_values).groupby(by).cumsum().to_numpy()
-        cur = total0 + cum
-        cur_valid = np.ones(len(cur), dtype=bool) if is_count else (
-            has0 | (pd.Series(present.astype("int64")).groupby(by).cumsum().to_numpy() > 0))
-        pos = by.groupby(by).cumcount().to_numpy()
-        first_in_batch = pos == 0
-        prev = np.where(first_in_batch, total0, np.roll(cur, 1))
-        prev_valid = np.where(first_in_batch, has0, np.roll(cur_valid, 1))
-        same = (cur_valid == prev_valid) & (~cur_valid | (cur == prev))
-        first = first_in_batch & ~seen0
-        changed = ~first & ~same
-        numbers = changes0 + pd.Series((first | changed).astype("int64")).groupby(by).cumsum().to_numpy()
-        parts = []
-        for mask, flag, v, ok in ((first | changed, True, cur, cur_valid), (changed, False, prev, prev_valid)):
-            if mask.any():
-                values = pd.Series(v[mask], dtype="Int64")
-                values[~ok[mask]] = pd.NA
-                part = pdf.loc[mask, list(keys)].reset_index(drop=True)
-                part["change_no"] = numbers[mask]
-                part["is_add"] = flag
-                part[out] = values.to_numpy()
-                parts.append(part)
-        lasts = pd.Series(np.arange(len(pdf))).groupby(gid).last().sort_index().to_numpy()
-        for n, i in zip(names, lasts):
-            known[n] = [int(numbers[i]), int(cur[i]), bool(cur_valid[i]), True]
-        state.update((json.dumps(known),))
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
-    group = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(key_groups))
-    return (df.withColumn("_kg", group).groupBy("_kg")
-            .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
-
-
 # ------------------------------------------------------------ rolling count
 
 def rolling_count_stream(df: DataFrame, key: str, event_ms: str, order_by: Sequence[str],

@@ -2,26 +2,23 @@ from pyspark.sql import functions as F
 
 from rill.operators.changelog import retract_changelog
 
-# A small worked example of timed orders (user, product, amount, rowtime).
-ORDERS = [("ana", "beer", 3, 1592726256000), ("张三", "diaper", 4, 1592726257000),
-          ("李四", "rubber", 2, 1592726258000), ("ana", "rubber", 2, 1592726299000)]
-
-
-def test_count_changelog_of_example(spark):
-    df = spark.createDataFrame(ORDERS, "user string, product string, amount int, rowtime long")
-    out = retract_changelog(df, ["user"], ["rowtime"], F.floor(F.col("rowtime") / 20000),
-                            kind="count", value="product", out="cnt")
-    got = sorted(tuple(r) for r in out.collect())
-    assert got == sorted([("ana", 1, True, 1), ("张三", 1, True, 1), ("李四", 1, True, 1),
-                          ("ana", 2, False, 1), ("ana", 2, True, 2)])
-
-
-def test_sum_changelog_of_rates(spark):
-    rates = [(1, "US Dollar", 102), (2, "Euro", 114), (3, "Yen", 1), (4, "Euro", 116), (5, "Euro", 119)]
-    df = spark.createDataFrame(rates, "seq long, cur string, rate long").where("cur = 'Euro'")
-    out = retract_changelog(df, [], ["seq"], F.col("seq"), kind="sum", value="rate", out="total")
-    got = sorted((r.change_no, not r.is_add, r.total) for r in out.collect())
-    assert [(g[1], g[2]) for g in got] == [(False, 114), (False, 230), (True, 114), (False, 349), (True, 230)]
+
+def test_count_changelog_numbers_changes_by_key(spark):
+    # Made-up loans of a library: reader, title (unknown for one), minute.
+    loans = [("kim", "atlas", 0), ("kim", None, 7), ("kim", "novel", 9), ("小林", None, 3), ("小林", "guide", 40), ("kim", "poems", 95)]
+    df = spark.createDataFrame(loans, "reader string, title string, minute long")
+    out = retract_changelog(df, ["reader"], ["minute"], F.floor(F.col("minute") / 10),
+                            kind="count", value="title", out="cnt")
+    assert sorted(tuple(r) for r in out.collect()) == sorted([
+        ("kim", 1, True, 1), ("kim", 2, False, 1), ("kim", 2, True, 2), ("kim", 3, False, 2), ("kim", 3, True, 3),
+        ("小林", 1, True, 0), ("小林", 2, False, 0), ("小林", 2, True, 1)])
+
+
+def test_sum_changelog_without_keys(spark):
+    df = spark.createDataFrame([(10, 40), (20, -15), (30, 0), (40, 5)], "at long, litres long")
+    out = retract_changelog(df, [], ["at"], F.col("at"), kind="sum", value="litres", out="level")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, True, 40), (2, False, 40), (2, True, 25), (3, False, 25), (3, True, 30)]
 
 
 def test_unchanged_rows_emit_nothing_and_nulls(spark):

@@ -2,9 +2,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from rill.functions.json import parse
 from rill.plans.envelopes import resource_properties, unwrap
 from rill.plans.locations import enrich_with_replies, latest_positions, province_of_reply, split_location
-from rill.plans.rosters import students
+from rill.plans.rosters import roster_student_totals, students
 
 
 def test_province_rules(spark):
@@ -28,12 +29,12 @@ def test_province_rules(spark):
 
 def test_enrichment_keeps_rows_and_quarantines_short_values(spark):
     # Made-up queue records and service replies.
-    records = [("t", 0, 1, "100001,Lucy,2020-02-14 13:28:27,116.310003,39.991957"),
-               ("t", 0, 2, "100002,Bob,2020-02-14 13:28:28,1.0,2.0"),
-               ("t", 0, 3, "100003,Ann,2020-02-14"),
+    records = [("t", 0, 1, "d-51,Odile,2026-03-09 06:12:44,18.068581,59.329323"),
+               ("t", 0, 2, "d-52,Tomas,2026-03-09 06:15:01,1.0,2.0"),
+               ("t", 0, 3, "d-53,Ines,2026-03-09"),
                ("t", 0, 4, None),
-               ("t", 1, 1, "100001,Lucy,2020-02-14 13:28:27,116.310003,39.991957,extra")]
-    replies = [("116.310003,39.991957", 200, '{"regeocode": {"addressComponent": {"province": "P"}}}')]
+               ("t", 1, 1, "d-51,Odile,2026-03-09 06:12:44,18.068581,59.329323,extra")]
+    replies = [("18.068581,59.329323", 200, '{"regeocode": {"addressComponent": {"province": "P"}}}')]
     r = spark.createDataFrame(records, "topic string, kafka_partition int, kafka_offset long, value string")
     g = spark.createDataFrame(replies, "coord_key string, http_status int, body string")
     enriched, quarantine = enrich_with_replies(r, g)
@@ -41,7 +42,7 @@ def test_enrichment_keeps_rows_and_quarantines_short_values(spark):
         (0, 1, "P"), (0, 2, None), (1, 1, "P")]
     assert sorted(x.kafka_offset for x in quarantine.collect()) == [3, 4]
     split = {(x.kafka_partition, x.kafka_offset): tuple(x)[2:] for x in split_location(r).collect()}
-    assert split[(0, 3)] == ("100003", "Ann", "2020-02-14", None, None)
+    assert split[(0, 3)] == ("d-53", "Ines", "2026-03-09", None, None)
     assert split[(0, 4)] == (None, None, None, None, None)
 
 
@@ -82,18 +83,32 @@ def test_envelope_context_forms_and_reasons(spark):
 
 
 def test_roster_students_and_scores(spark):
-    # A made-up roster of three students with ten marks, one integer weight.
-    doc = {"name": "Class 3", "students": [
-        {"age": 15, "gender": "F", "grades": "9", "name": "A", "score": {"math": 90, "Math": 95, "语文": 98},
-         "weight": 55},
-        {"age": 16, "gender": "M", "grades": "9", "name": "B",
-         "score": {"math": 60, "english": 88, "history": 100}, "weight": 60.5},
-        {"age": 15, "gender": "F", "grades": "9", "name": "C",
-         "score": {"math": 90, "english": 90, "art": 90, "数学": 100}, "weight": 48.2}]}
-    rows = [(1, json.dumps(doc, ensure_ascii=False)), (2, json.dumps(doc)[:50]), (3, '{"name": "empty", "students": []}')]
+    # A made-up evening course; one student has no marks yet, one no weight.
+    doc = {"name": "Evening course", "students": [
+        {"age": 41, "gender": "F", "grades": "2", "name": "Noor", "score": {"welding": 71, "Welding": 64}, "weight": 70},
+        {"age": 29, "gender": "M", "grades": "1", "name": "Ivo", "weight": None}]}
+    rows = [(1, json.dumps(doc)), (2, json.dumps(doc)[:50]), (3, '{"name": "empty", "students": []}'),
+            (4, json.dumps(doc) + " and more")]
     df = spark.createDataFrame(rows, "roster_id long, doc string")
     st = students(df).collect()
-    assert [(r.roster_id, r.student_no, r.name) for r in st] == [(1, 1, "A"), (1, 2, "B"), (1, 3, "C")]
-    assert st[0].weight == 55.0 and set(st[0].score) == {"math", "Math", "语文"}
-    assert [sum(r.score.values()) for r in st] == [283, 248, 370]
-    assert sum(len(r.score) for r in st) == 10
+    assert [(r.roster_id, r.student_no, r.name, r.weight) for r in st] == [(1, 1, "Noor", 70.0), (1, 2, "Ivo", None)]
+    assert st[0].score == {"welding": 71, "Welding": 64} and not st[1].score
+
+
+def test_students_without_marks_have_none(spark, tmp_path):
+    doc = '{"name": "c", "students": [{"name": "Ivo"}]}'
+    spark.createDataFrame([(1, doc)], "roster_id long, doc string").write.parquet(str(tmp_path / "class_rosters.parquet"))
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for value in ("false", "true"):
+            spark.conf.set("spark.sql.ansi.enabled", value)
+            assert [(r.marks, r.total) for r in roster_student_totals(spark, str(tmp_path)).collect()] == [(0, None)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_validity(spark):
+    cases = {'{"a":1}': True, '{"a":1} x': False, '{"a":1},{"b":2}': False, '{"a":1,"a":2}': True, "": False, "[1, 2]": True,
+             '{"a":1}] x': False}
+    df = spark.createDataFrame([(t, ok) for t, ok in cases.items()], "t string, ok boolean")
+    assert df.where(parse("t").isNotNull() != F.col("ok")).count() == 0

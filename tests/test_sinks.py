@@ -2,6 +2,7 @@ import decimal
 
 import pytest
 
+from rill.session import shared_dir
 from rill.sinks.files import insert_by_position, read_csv, register_sink_table, write_csv, write_csv_partitioned
 from rill.sinks.jdbc import merge_statement
 from rill.streaming.keyed import KeyedTable
@@ -54,3 +55,27 @@ def test_keyed_table_replay_is_a_no_op(spark, tmp_path):
     table.write_batch(b1, 1)
     assert sorted(table.read(spark).collect(), key=str) == first
     assert {(r.day, r.pv) for r in first} == {("d1", 3), ("d2", 5), (None, 2)}
+
+
+def test_csv_keeps_line_breaks(spark, tmp_path):
+    rows = [("F\nx\r\n", 1), ("\x1b1 plain \\n", 2), (None, 3)]
+    write_csv(spark.createDataFrame(rows, "word string, n int"), str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), "word string, n int")
+    assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_cluster_needs_a_shared_folder():
+    class Context:
+        master = "spark://host:7077"
+
+        def getConf(self):
+            return {}
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext, conf = Context(), {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Session())

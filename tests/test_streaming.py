@@ -10,8 +10,8 @@ from rill.operators.changelog import retract_changelog
 from rill.plans.rates import convert_orders
 from rill.sources.delimited import ACTION_SCHEMA, parse_lines
 from rill.streaming import jobs
+from rill.streaming.changelog import StreamChangelog, read_changes
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.stateful import changelog_stream
 
 NOW = {"availableNow": True}
 
@@ -60,28 +60,32 @@ def test_user_counts_upsert_across_restarts(spark, tmp_path):
     assert {tuple(r) for r in table.read(spark).collect()} == {(7, 3), (None, 1), (8, 1)}
 
 
-@pytest.mark.parametrize("key_groups", [1, 64])
 @pytest.mark.parametrize("kind", ["sum", "count"])
-def test_changelog_stream_equals_batch_changelog(spark, tmp_path, key_groups, kind):
-    rows = [(i, k, v, None if v is None else f"w{v}") for i, (k, v) in enumerate(
-        [("a", 1), ("b", None), ("a", 0), ("a", 2), ("b", 3), (None, 4), ("a", None), ("b", -3), ("a", 5)])]
-    schema = pa.schema([("id", pa.int64()), ("k", pa.string()), ("v", pa.int64()), ("w", pa.string())])
-    value = "v" if kind == "sum" else "w"
-    src = str(tmp_path / "src")
-    for j in range(3):
-        part = rows[j * 3:(j + 1) * 3]
-        _put(src, f"p{j}.parquet", pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema), 100 + j)
-    stream = jobs.file_stream(spark, src, "id long, k string, v long, w string")
-    q = (changelog_stream(stream, ["k"], ["id"], value, kind, "total", key_groups=key_groups)
-         .writeStream.format("parquet")
-         .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start())
-    jobs.wait(q)
-    got = sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()), key=str)
-    batch = spark.createDataFrame(rows, "id long, k string, v long, w string")
-    want = sorted((tuple(r) for r in retract_changelog(batch, ["k"], ["id"], F.col("id"), kind, value, "total")
+def test_stream_changelog_equals_batch_changelog(spark, tmp_path, kind):
+    big = 2 ** 53 + 1
+    rows = [(i, k, v) for i, (k, v) in enumerate(
+        [(7, 1), (None, 4), (big, None), (7, 0), (7, 2), (big, 3), (None, 4), (big + 1, None), (7, -3), (7, 3), (big, -3)])]
+    schema = pa.schema([("id", pa.int64()), ("k", pa.int64()), ("v", pa.int64())])
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for j in range(0, len(rows), 3):  # a restart after every file
+        _put(src, f"p{j}.parquet", pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows[j:j + 3]], schema), 100 + j)
+        log = StreamChangelog(out, ["k"], ["id"], F.col("id"), "v", kind, "total")
+        jobs.wait(jobs.file_stream(spark, src, "id long, k long, v long").writeStream.foreachBatch(log.write_batch)
+                  .option("checkpointLocation", str(tmp_path / "ck")).trigger(**NOW).start())
+    batch = spark.createDataFrame(rows, "id long, k long, v long")
+    want = sorted((tuple(r) for r in retract_changelog(batch, ["k"], ["id"], F.col("id"), kind, "v", "total")
                    .collect()), key=str)
-    assert got == want
+    assert sorted((tuple(r) for r in read_changes(spark, out).collect()), key=str) == want
+    log.write_batch(batch.where("id >= 9"), 3)  # the last batch again, as after a failure
+    assert sorted((tuple(r) for r in read_changes(spark, out).collect()), key=str) == want
+
+
+def test_keyed_table_reads_one_span_and_takes_replays(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "t"), ["k"], span=3)
+    for i in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
+        table.write_batch(spark.createDataFrame([(i % 4, i)], "k long, v long"), i)
+    assert {tuple(r) for r in table.read(spark).collect()} == {(0, 4), (1, 5), (2, 6), (3, 3)}
+    assert all("span=2" in f for f in table.read(spark).inputFiles())
 
 
 def test_as_of_stream_equals_batch(spark, tmp_path):

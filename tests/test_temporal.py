@@ -33,15 +33,15 @@ def test_as_of_join_matches_brute_force(spark, bucket_us):
     assert sorted((tuple(r) for r in got.collect()), key=str) == _brute(probes, versions)
 
 
-def test_example_rates_when_rates_come_first(spark):
-    rates = [(1, "US Dollar", 102, 1), (2, "Euro", 114, 2), (3, "Yen", 1, 3), (4, "Euro", 116, 4), (5, "Euro", 119, 5)]
-    orders = [(i, 2, c, 10 + i) for i, c in enumerate(["Euro", "US Dollar", "Yen", "Euro", "US Dollar"])]
-    p = spark.createDataFrame(orders, "id long, amount int, currency string, t long")
-    v = spark.createDataFrame(rates, "rate_id long, r_currency string, r_rate long, rt long")
-    got = as_of_join(p, v, F.col("currency"), F.col("t"), F.col("r_currency"), F.col("rt"), F.col("rate_id"),
-                     ["r_rate"], bucket_us=3)
-    conv = {r.id: r.amount * r.r_rate for r in got.collect()}
-    assert [conv[i] for i in range(5)] == [238, 204, 2, 238, 204]
+def test_probe_before_the_first_version_has_no_match(spark):
+    # Made-up fares of two lines; the later fare of the ferry starts at minute 30.
+    fares = [(11, "ferry", 7, 0), (12, "tram", 3, 20), (13, "ferry", 9, 30)]
+    trips = [(1, "ferry", 29), (2, "ferry", 30), (3, "tram", 19), (4, "tram", 500)]
+    p = spark.createDataFrame(trips, "trip long, line string, t long")
+    v = spark.createDataFrame(fares, "fare_id long, fare_line string, fare long, since long")
+    got = as_of_join(p, v, F.col("line"), F.col("t"), F.col("fare_line"), F.col("since"), F.col("fare_id"),
+                     ["fare"], bucket_us=3)
+    assert {r.trip: r.fare for r in got.collect()} == {1: 7, 2: 9, 4: 3}
 
 
 def test_snapshot_uses_latest_version_even_when_null(spark):
