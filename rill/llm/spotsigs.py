@@ -98,7 +98,7 @@ def in_sequence(docs: DataFrame, key: str, text: str, slices: int) -> DataFrame:
                      F.struct(F.col("earlier").alias("slice"), F.lit(True).alias("extra")))
     return placed.join(F.broadcast(heads), placed["key"] == heads["head"], "left").select(
         F.explode(F.when(F.col("earlier").isNull(), F.slice(copies, 1, 1)).otherwise(copies)).alias("to"), "key", "text").select(
-        "to.slice", "to.extra", "key", "text").repartition(slices, "slice").sortWithinPartitions("slice", "extra", "key", "text")
+        "to.slice", "to.extra", "key", "text").repartitionById(slices, F.col("slice")).sortWithinPartitions("slice", "extra", "key", "text")
 
 
 def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
