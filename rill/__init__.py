@@ -7,7 +7,7 @@ The package is organised by what each module does:
 * ``rill.functions`` - column expressions: time, text, JSON, user functions
 * ``rill.operators`` - DataFrame -> DataFrame operators: aggregates, windows,
   as-of joins, changelogs, rolling counts, lookups
-* ``rill.streaming`` - Structured Streaming jobs and stateful operators
+* ``rill.streaming`` - Structured Streaming jobs and stream operators
 * ``rill.plans``     - the named report and ingestion jobs built from the above
 """
 
@@ -17,7 +17,7 @@ __version__ = "0.1.0"
 def _ship_by_value() -> None:
     """Serialise this package's functions by value when Spark sends them to Python workers.
 
-    Pandas UDFs and stateful stream functions defined here then run on
+    Python functions defined here then run on
     executors where the package is not installed.
     """
     import sys

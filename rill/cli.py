@@ -20,8 +20,8 @@ from rill.plans import actions, cards, envelopes, locations, orders, pages, rate
 _MODULES = (actions, cards, envelopes, locations, orders, pages, rates, rosters)
 _HELPERS = {"action_lines", "tolerant_actions", "orders", "shoppers", "rates", "page_hits", "location_log",
             "envelopes", "rosters", "valid_rosters", "students", "scores", "hourly_billing", "hourly_spend",
-            "daily_views", "decode_records", "split_location", "enrich_with_replies", "province_daily",
-            "latest_positions", "unwrap", "first_deliveries", "resource_properties", "order_projection",
+            "daily_views", "decode_records", "split_location", "coordinates", "ask_service",
+            "enrich_with_replies", "province_daily", "latest_positions", "unwrap", "first_deliveries", "resource_properties", "order_projection",
             "convert_orders", "province_of_reply", "load", "work_dir", "write_csv", "read_csv"}
 
 

@@ -9,11 +9,14 @@ coordinate text ``lon,lat``; a coordinate without a reply timed out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions import json as J
 from rill.functions.text import field, split_fields
+from rill.operators.enrich import Lookup, enrich_with_lookup
 from rill.session import work_dir
 from rill.sources.tables import load
 
@@ -68,6 +71,20 @@ def geocode_province_extract(spark: SparkSession, folder: str) -> DataFrame:
     return replies.select("coord_key", province_of_reply(F.col("http_status"), F.col("body")).alias("province"))
 
 
+def coordinates(records: DataFrame) -> DataFrame:
+    """The distinct coordinate texts (``coord_key``) of the records that have one."""
+    parts = split_fields("value", ",")
+    return records.where(F.size(parts) >= 5).select(
+        F.concat_ws(",", field(parts, 4), field(parts, 5)).alias("coord_key")).distinct()
+
+
+def ask_service(coords: DataFrame, client_factory: Callable[[float], Lookup], max_in_flight: int = 10,
+                timeout_s: float = 3.0) -> DataFrame:
+    """The service's replies for ``coords``; the client returns a reply's body, or None unless the status is 200."""
+    asked = enrich_with_lookup(coords, "coord_key", "body", client_factory, max_in_flight, timeout_s)
+    return asked.where("body is not null").withColumn("http_status", F.lit(200))
+
+
 def enrich_with_replies(records: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the province to each record from stored service replies.
 

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs and stateful stream operators.
+"""Structured Streaming jobs and stream operators.
 
 Every job reads a folder of arriving files (or a message-queue topic), keeps
 its progress in a checkpoint folder, and writes to a sink that is either

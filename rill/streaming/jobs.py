@@ -19,12 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rill.functions.time import day_string, epoch_us_of, utc_now
 from rill.plans.envelopes import unwrap
+from rill.plans.locations import coordinates, enrich_with_replies
 from rill.plans.orders import order_projection
 from rill.sinks.files import CSV_OPTIONS, escape_breaks
 from rill.sources.delimited import ACTION_SCHEMA, parse_lines, read_lines
 from rill.streaming.changelog import StreamChangelog
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.stateful import as_of_stream, rolling_count_stream
+from rill.streaming.ordered import StreamAsOfJoin, StreamRollingCount
 
 NOW = {"availableNow": True}
 EVERY_10S = {"processingTime": "10 seconds"}
@@ -189,14 +190,15 @@ def start_projection(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def start_window_sums(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      minutes: int, delay: str = "10 seconds", trigger: dict = EVERY_10S) -> StreamingQuery:
+                      minutes: int, delay: str = "10 seconds", trigger: dict = EVERY_10S,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-user amount sums in event-time tumbling windows of ``minutes``.
 
     Event time is ``rowtime`` (epoch ms) under a ``delay`` watermark; append
     mode emits each window once, when the watermark closes it, and rows
     behind the watermark are dropped.
     """
-    rows = (file_stream(spark, source, ORDER_SCHEMA)
+    rows = (file_stream(spark, source, ORDER_SCHEMA, max_files_per_trigger)
             .withColumn("event_time", F.timestamp_millis("rowtime"))
             .withWatermark("event_time", delay))
     sums = (rows.groupBy(F.window("event_time", f"{minutes} minutes").alias("w"), "user_id")
@@ -209,34 +211,33 @@ def start_window_sums(spark: SparkSession, source: str, target: str, checkpoint:
 
 def start_proctime_hourly_avg(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
                               trigger: dict = EVERY_10S) -> StreamingQuery:
-    """Hourly tumbling average of user ids over processing time, kept per window."""
+    """Hourly tumbling average of user ids over processing time, kept per window.
+
+    The average is an INT, truncated toward zero; hits without a user id do not count in it.
+    """
     hits = file_stream(spark, source, HIT_SCHEMA).withColumn("proc_time", F.current_timestamp())
     avg = (hits.groupBy(F.window("proc_time", "1 hour").alias("w"))
-           .agg(F.avg("userid").alias("avg_userid"), F.count(F.lit(1)).alias("hits"))
+           .agg(F.expr("cast(sum(userid) div nullif(count(userid), 0) as int)").alias("avg_userid"),
+                F.count(F.lit(1)).alias("hits"))
            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "avg_userid", "hits"))
     return _batch_sink(avg, table.write_batch, checkpoint, trigger)
 
 
 def start_rolling_count(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        root: str | None = None, delay: str = "5 seconds", trigger: dict = EVERY_10S,
+                        root: str | None = None, delay_ms: int = 5_000, trigger: dict = EVERY_10S,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Rolling three-row count per key over action files read as a stream.
 
-    Rows are ordered by event time (then file name and line number) under a
-    ``delay`` watermark; a row leaves once the watermark passes it, and rows
-    arriving behind the watermark are dropped.
+    Rows are ordered by event time (then file name and line number).  A row
+    leaves once the newest one is ``delay_ms`` past it, and rows arriving
+    later than that are dropped.
     """
     lines = read_lines(spark, source, root=root if root is not None else source, stream=True,
                        max_files_per_trigger=max_files_per_trigger)
-    rows = (parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant")
-            .where(F.col("rowtime").isNotNull())
-            .withColumn("event_time", F.timestamp_millis("rowtime"))
-            .withWatermark("event_time", delay))
-    counted = rolling_count_stream(rows, key="a", event_ms="rowtime",
-                                   order_by=["rowtime", "file_name", "line_no"],
-                                   carry=["file_name", "line_no", "a", "rowtime"])
-    return _file_sink(counted, target, checkpoint, trigger)
+    rows = parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant").select("file_name", "line_no", "a", "rowtime")
+    counts = StreamRollingCount(target, f"{checkpoint}/rolling", "a", "rowtime", ["rowtime", "file_name", "line_no"], delay_ms)
+    return _batch_sink(rows, counts.write_batch, checkpoint, trigger, "append")
 
 
 def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, checkpoint: str,
@@ -255,24 +256,21 @@ RATE_SCHEMA = "rate_id BIGINT, r_currency STRING, r_rate BIGINT, rate_time TIMES
 
 
 def start_conversion(spark: SparkSession, orders_source: str, rates_source: str, target: str,
-                     checkpoint: str, delay: str = "0 seconds", trigger: dict = EVERY_10S) -> StreamingQuery:
+                     checkpoint: str, delay_us: int = 0, trigger: dict = EVERY_10S) -> StreamingQuery:
     """Orders priced at the rate current at their processing time, both read as streams.
 
     ``arrival_time`` stands for an order's processing time and ``rate_time``
-    for a version's.  Each side carries its own watermark; an order is held
-    until the rates stream has passed its time, then priced and emitted once.
+    for a version's.  An order is held until both streams are ``delay_us``
+    past its time, then priced and published once.
     """
-    o = (file_stream(spark, orders_source, ORDER_SCHEMA)
-         .withColumn("_wt", F.col("arrival_time").cast("timestamp")).withWatermark("_wt", delay)
-         .withColumn("_t_us", epoch_us_of("arrival_time")))
-    r = (file_stream(spark, rates_source, RATE_SCHEMA)
-         .withColumn("_wt", F.col("rate_time").cast("timestamp")).withWatermark("_wt", delay)
-         .withColumn("_t_us", epoch_us_of("rate_time")))
-    matched = as_of_stream(o, r, probe_key="currency", probe_time_us="_t_us", version_key="r_currency",
-                           version_time_us="_t_us", version_seq="rate_id", version_value="r_rate",
-                           probe_carry=["order_id", "currency", "amount"], event_time="_wt")
-    out = matched.withColumn("converted", (F.col("amount").cast("bigint") * F.col("r_rate")).cast("bigint"))
-    return _file_sink(out, target, checkpoint, trigger)
+    orders = file_stream(spark, orders_source, ORDER_SCHEMA).select(
+        "order_id", "currency", "amount", epoch_us_of("arrival_time").alias("at"))
+    rates = file_stream(spark, rates_source, RATE_SCHEMA).select(
+        "r_currency", "rate_id", "r_rate", epoch_us_of("rate_time").alias("at"))
+    converted = (F.col("amount").cast("bigint") * F.col("r_rate")).alias("converted")
+    priced = StreamAsOfJoin(target, f"{checkpoint}/as-of", "rate_id", delay_us, [converted])
+    return _batch_sink(priced.tagged(orders, "currency", "at", rates, "r_currency", "at"), priced.write_batch,
+                       checkpoint, trigger, "append")
 
 
 def _hour_of_arrival() -> Column:
@@ -319,3 +317,20 @@ def start_feed_decode(spark: SparkSession, records: DataFrame, target: str, chec
     text = F.col("line") if "line" in records.columns else F.col("value").cast("string")
     decoded = records.select("topic", "kafka_partition", "kafka_offset", text.alias("line"))
     return _file_sink(decoded, target, checkpoint, trigger)
+
+
+def start_location_enrichment(spark: SparkSession, records: DataFrame, target: str, quarantine: str, checkpoint: str,
+                              replies_for: Callable[[DataFrame], DataFrame], trigger: dict = EVERY_10S) -> StreamingQuery:
+    """Add the province to a stream of location records; short records go to ``quarantine``.
+
+    ``replies_for`` takes a micro-batch's distinct coordinates (``coord_key``) and
+    returns ``coord_key, http_status, body`` for those that the service answered:
+    :func:`rill.plans.locations.ask_service`, or a table of stored replies.  Both
+    outputs are stored under the batch id, so a replayed batch repeats nothing.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        enriched, short = enrich_with_replies(batch, replies_for(coordinates(batch)))
+        enriched.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        short.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+
+    return _batch_sink(records, write_batch, checkpoint, trigger, "append")

@@ -1,11 +1,11 @@
 import time
 
-from rill.operators.enrich import enrich_with_lookup
+from rill.operators.enrich import enrich_with_lookup, look_up_all
 from rill.sources.generated import rate_rows
 
 
 def test_every_row_kept_failures_null(spark):
-    def fake_geocoder():
+    def fake_geocoder(timeout_s):
         """An in-process stand-in for a reverse-geocoding client (made up for the test)."""
         def lookup(key):
             time.sleep(0.01)
@@ -25,6 +25,12 @@ def test_every_row_kept_failures_null(spark):
         assert got[i] == (f"P-{k}" if k and k.startswith("k") else None)
 
 
+def test_expired_calls_free_their_place():
+    started = time.monotonic()
+    found = look_up_all(lambda key: time.sleep(3600), ["a", "b", "c", "d", "a"], max_in_flight=2, timeout_s=0.2)
+    assert found == dict.fromkeys("abcd") and time.monotonic() - started < 2
+
+
 def test_generated_rows_are_bounded_and_repeatable(spark):
     a = rate_rows(spark, 100, 1, 100, stream=False, rows=1000).select("userid").collect()
     b = rate_rows(spark, 100, 1, 100, stream=False, rows=1000).select("userid").collect()

@@ -1,17 +1,21 @@
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rill.operators.changelog import retract_changelog
+from rill.operators.rolling import rolling_key_count
+from rill.plans.locations import ask_service
 from rill.plans.rates import convert_orders
 from rill.sources.delimited import ACTION_SCHEMA, parse_lines
 from rill.streaming import jobs
 from rill.streaming.changelog import StreamChangelog, read_changes
 from rill.streaming.keyed import KeyedTable
+from rill.streaming.ordered import StreamRollingCount
 
 NOW = {"availableNow": True}
 
@@ -121,26 +125,78 @@ def test_as_of_stream_equals_batch(spark, tmp_path):
     assert (1, 12, 101, 202) in got and (4, 14, 103, 206) in got and all(r[0] != 3 for r in got)
 
 
-@pytest.mark.parametrize("key_groups", [1, 16])
-def test_rolling_stream_equals_batch_for_in_order_input(spark, tmp_path, key_groups):
-    from rill.operators.rolling import rolling_key_count
-    from rill.streaming.stateful import rolling_count_stream
+def test_rolling_stream_equals_batch_for_in_order_input(spark, tmp_path):
     keys = ["a", "b", None, "a", "a", "B", "a", None, "b", "a"]
     rows = [("f", i + 1, k, 1_000_000 + 20_000 * i) for i, k in enumerate(keys)]
-    # Made-up closing rows far in the future, in two later files, release every real row.
-    files = [rows[:4], rows[4:7], rows[7:], [("zz", 1, "zz", 10 ** 12)], [("zz", 2, "zz", 10 ** 12)]]
-    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("a", pa.string()),
-                        ("rowtime", pa.int64())])
-    src, base = str(tmp_path / "src"), str(tmp_path)
-    for i, part in enumerate(files):
-        _put(src, f"p{i}.parquet", pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema), 100 + i)
-        stream = (jobs.file_stream(spark, src, "file_name string, line_no int, a string, rowtime long")
-                  .withColumn("event_time", F.timestamp_millis("rowtime")).withWatermark("event_time", "5 seconds"))
-        counted = rolling_count_stream(stream, "a", "rowtime", ["rowtime", "file_name", "line_no"],
-                                       ["file_name", "line_no", "a", "rowtime"], key_groups=key_groups)
-        jobs.wait(jobs.start_file_sink(counted, f"{base}/out", f"{base}/ck", trigger=NOW))
-    got = sorted((tuple(r) for r in spark.read.parquet(f"{base}/out").where("file_name = 'f'").collect()), key=str)
-    batch = spark.createDataFrame(rows, "file_name string, line_no int, a string, rowtime long")
-    want = sorted((tuple(r) for r in rolling_key_count(batch, "a", ["rowtime", "file_name", "line_no"], "rowtime")
-                   .select("file_name", "line_no", "a", "rowtime", "rolling_count").collect()), key=str)
+    late = ("late", 1, "a", 1_000_000)
+    # A made-up closing row far in the future releases every real row.
+    parts = [rows[:4], rows[4:7] + [late], rows[7:], [("end", 1, "end", 10 ** 12)]]
+    schema = "file_name string, line_no int, a string, rowtime long"
+    order = ["rowtime", "file_name", "line_no"]
+    counts = StreamRollingCount(f"{tmp_path}/out", f"{tmp_path}/state", "a", "rowtime", order, 5_000)
+    for i in (0, 1, 1, 2, 3, 3):  # some batches again, as after a failure
+        counts.write_batch(spark.createDataFrame(parts[i], schema), i)
+    got = sorted((tuple(r)[:5] for r in spark.read.parquet(f"{tmp_path}/out").collect()), key=str)
+    want = sorted((tuple(r) for r in rolling_key_count(spark.createDataFrame(rows, schema), "a", order, "rowtime").select(
+        "file_name", "line_no", "a", "rowtime", "rolling_count").collect()), key=str)
     assert got == want
+
+
+def _orders(rows):
+    """Orders from (order_id, user_id, amount, rowtime in seconds)."""
+    schema = pa.schema([("order_id", pa.int64()), ("user_id", pa.int64()), ("product", pa.string()), ("amount", pa.int32()),
+                        ("currency", pa.string()), ("rowtime", pa.int64()), ("arrival_time", pa.timestamp("us"))])
+    return pa.Table.from_pylist([{"order_id": i, "user_id": u, "amount": n, "rowtime": s * 1000} for i, u, n, s in rows], schema)
+
+
+def test_window_sums_drop_late_rows_and_withhold_open_windows(spark, tmp_path):
+    src = str(tmp_path / "in")
+    for i, rows in enumerate([[(1, 7, 5, 10), (2, 7, 6, 50), (3, 7, 1, 75)], [(4, 7, 2, 80), (5, 8, 3, 200)],
+                              [(6, 7, 100, 20), (7, 8, 4, 205)]]):  # order 6 comes after its window has closed
+        _put(src, f"o{i}.parquet", _orders(rows), 100 + i)
+    jobs.wait(jobs.start_window_sums(spark, src, f"{tmp_path}/out", f"{tmp_path}/ck", 1, trigger=NOW, max_files_per_trigger=1))
+    got = {(r.user_id, r.window_start.minute, r.amount_sum) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(7, 0, 11), (7, 1, 3)}
+
+
+def test_processing_time_lies_within_the_run(spark, tmp_path):
+    _put(str(tmp_path / "in"), "o.parquet", _orders([(1, 7, 5, 10), (2, None, None, 50)]), 100)
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    jobs.wait(jobs.start_processing_time_stamp(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", trigger=NOW))
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    times = [r.proc_time for r in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert len(times) == 2 and all(start - dt.timedelta(milliseconds=1) <= t <= end for t in times)
+
+
+def test_hourly_average_of_user_ids_is_an_integer(spark, tmp_path):
+    schema = pa.schema([("hit_id", pa.int64()), ("userid", pa.int32()), ("page", pa.string()), ("hit_time", pa.timestamp("us"))])
+    _put(str(tmp_path / "in"), "h.parquet", pa.Table.from_pylist([{"userid": u} for u in (1, 2, 5, 3, None)], schema), 100)
+    table = KeyedTable(f"{tmp_path}/t", ["window_start"])
+    jobs.wait(jobs.start_proctime_hourly_avg(spark, f"{tmp_path}/in", table, f"{tmp_path}/ck", trigger=NOW))
+    rows = table.read(spark).collect()
+    assert [(r.avg_userid, r.hits) for r in rows] == [(2, 5)]  # 11 div 4
+
+
+def test_location_stream_keeps_every_record_when_calls_never_return(spark, tmp_path):
+    def client(timeout_s):
+        """A made-up service that answers for one longitude and hangs for all others."""
+        def ask(coordinate):
+            if not coordinate.startswith("1,"):
+                time.sleep(3600)
+            return '{"regeocode": {"addressComponent": {"province": "North"}}}'
+        return ask
+
+    schema = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
+                        ("msg_key", pa.string()), ("value", pa.string()), ("kafka_time", pa.timestamp("us"))])
+    values = [["d1,x,2026-03-02 00:00:00,1,2", "short", None], ["d2,y,2026-03-02 00:00:01,3,4", "d1,x,-,1,2", "d3,z,-,5,6"]]
+    started = time.monotonic()
+    for i, part in enumerate(values):  # the second file comes after a restart
+        _put(f"{tmp_path}/in", f"r{i}.parquet", pa.Table.from_pylist(
+            [{"topic": "t", "kafka_partition": i, "kafka_offset": n, "value": v} for n, v in enumerate(part)], schema), 100 + i)
+        jobs.wait(jobs.start_location_enrichment(
+            spark, jobs.file_stream(spark, f"{tmp_path}/in", jobs.LOCATION_RECORD_SCHEMA), f"{tmp_path}/out", f"{tmp_path}/short",
+            f"{tmp_path}/ck", lambda coords: ask_service(coords, client, max_in_flight=1, timeout_s=0.3), trigger=NOW))
+    got = {(r.id, r.kafka_partition, r.province) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {("d1", 0, "North"), ("d2", 1, None), ("d1", 1, "North"), ("d3", 1, None)}
+    assert spark.read.parquet(f"{tmp_path}/short").count() == 2
+    assert time.monotonic() - started < 120
