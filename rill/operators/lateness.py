@@ -10,7 +10,7 @@ from rill.operators.running import choose_bucket_width, running_aggregates
 
 
 def late_rows(df: DataFrame, event_ms: str, arrival: str, delay_ms: int,
-              bucket_seconds: int | None = 60) -> DataFrame:
+              bucket_seconds: int | None = None) -> DataFrame:
     """Rows whose event time is behind the watermark when they arrive.
 
     The watermark seen by a row is the largest event time among rows that

@@ -12,7 +12,7 @@ from rill.operators.running import choose_bucket_width, running_aggregates
 
 def rolling_key_count(df: DataFrame, key: str, order_by: Sequence[str | Column],
                       time_col: str, rows: int = 3, out: str = "rolling_count",
-                      bucket_ms: int | None = 600_000) -> DataFrame:
+                      bucket_ms: int | None = None) -> DataFrame:
     """``count(key) OVER (PARTITION BY key ORDER BY ... ROWS BETWEEN n-1 PRECEDING
     AND CURRENT ROW)`` for every row.
 

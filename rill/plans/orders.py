@@ -174,7 +174,7 @@ def _bucket_us(df: DataFrame, keys: list[str], bucket_seconds: int | None) -> in
 
 
 def order_user_count_changelog(spark: SparkSession, folder: str,
-                               bucket_seconds: int | None = 600) -> DataFrame:
+                               bucket_seconds: int | None = None) -> DataFrame:
     """Running per-user order count (rows with a product) as add/withdraw changes.
 
     Rows are taken in arrival order (``arrival_time``, then ``order_id``).
@@ -189,7 +189,7 @@ def order_user_count_changelog(spark: SparkSession, folder: str,
 
 
 def euro_amount_changelog(spark: SparkSession, folder: str, currency: str = "Euro",
-                          bucket_seconds: int | None = 600) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """Running total of one currency's order amounts as add/withdraw changes
     (``bucket_seconds=None`` sizes the arrival-time slices from the data)."""
     o = (orders(spark, folder).where(F.col("currency") == currency)

@@ -32,7 +32,7 @@ def rate_snapshot_as_of(spark: SparkSession, folder: str,
 
 
 def convert_orders(orders: DataFrame, rate_history: DataFrame, probe: str = "arrival",
-                   bucket_seconds: int | None = 900) -> DataFrame:
+                   bucket_seconds: int | None = None) -> DataFrame:
     """Price orders at the rate version of their exact currency text.
 
     ``probe="arrival"`` uses ``arrival_time`` (processing time); ``"event"``

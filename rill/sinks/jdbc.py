@@ -2,8 +2,7 @@
 
 Spark's JDBC writer inserts from the executors in batches.  It has no upsert
 mode, so :func:`upsert_jdbc` writes the rows to a staging table in parallel
-and then issues one set-based statement that merges the staging table into
-the target.  Rows carry absolute values (totals, not increments), so running
+and then merges the staging table into the target with set-based statements.  Rows carry absolute values (totals, not increments), so running
 the same merge twice leaves the table unchanged.
 
 Database URLs, drivers and credentials are always supplied by the caller.
@@ -11,6 +10,7 @@ Database URLs, drivers and credentials are always supplied by the caller.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,53 +23,54 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
      .jdbc(url, table, properties=properties or {}))
 
 
-def merge_statement(target: str, staging: str, keys: Sequence[str], values: Sequence[str],
-                    dialect: str = "merge") -> str:
-    """The statement that folds ``staging`` into ``target`` by ``keys``.
+def merge_statements(target: str, staging: str, keys: Sequence[str], values: Sequence[str],
+                     dialect: str = "merge") -> list[str]:
+    """The statements that fold ``staging`` into ``target`` by ``keys``.
 
-    ``dialect="merge"`` gives standard ``MERGE INTO`` (Derby, PostgreSQL 15+,
-    SQL Server, Oracle); ``dialect="mysql"`` gives ``INSERT ... ON DUPLICATE KEY
-    UPDATE``.  Key equality is NULL-safe in the ``MERGE`` form, so a NULL key
-    is one row like any other.
+    ``dialect="merge"`` gives one standard ``MERGE INTO`` (Derby, PostgreSQL 15+,
+    SQL Server, Oracle).  ``dialect="mysql"`` deletes the rows of the staged keys
+    and inserts them anew; run both in one transaction if readers must not see
+    the state between them.  A NULL key is one row like any other.
     """
     cols = [*keys, *values]
     if dialect == "mysql":
-        updates = ", ".join(f"{v} = VALUES({v})" for v in values)
-        return (f"INSERT INTO {target} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} "
-                f"ON DUPLICATE KEY UPDATE {updates}")
+        same = " AND ".join(f"t.{k} <=> s.{k}" for k in keys)
+        return [f"DELETE t FROM {target} t JOIN {staging} s ON {same}",
+                f"INSERT INTO {target} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging}"]
     on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
     sets = ", ".join(f"{v} = s.{v}" for v in values)
-    return (f"MERGE INTO {target} t USING {staging} s ON {on} "
+    return [f"MERGE INTO {target} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) "
-            f"VALUES ({', '.join('s.' + c for c in cols)})")
+            f"VALUES ({', '.join('s.' + c for c in cols)})"]
 
 
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
-                run_statement: Callable[[str], None], staging_table: str | None = None,
-                properties: dict | None = None, dialect: str = "merge",
-                batch_size: int = 1000) -> None:
+                run_statement: Callable[[str], None], properties: dict | None = None,
+                dialect: str = "merge", batch_size: int = 1000) -> None:
     """Keep one row per key in ``table``: stage ``df`` from the executors, then merge.
 
     ``df`` must hold at most one row per key with absolute values.
     ``run_statement`` executes one SQL statement against the database (the
-    caller owns the connection).
+    caller owns the connection).  The staging table has a new name each time and
+    is dropped after the merge.
     """
-    staging = staging_table or f"{table}_staging"
-    (df.write.mode("overwrite").option("truncate", "true").option("batchsize", str(batch_size))
-     .jdbc(url, staging, properties=properties or {}))
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
+    df.write.option("batchsize", str(batch_size)).jdbc(url, staging, properties=properties or {})
     values = [c for c in df.columns if c not in keys]
-    run_statement(merge_statement(table, staging, keys, values, dialect))
+    try:
+        for statement in merge_statements(table, staging, keys, values, dialect):
+            run_statement(statement)
+    finally:
+        run_statement(f"DROP TABLE {staging}")
 
 
 def jdbc_upsert_handler(url: str, table: str, keys: Sequence[str], run_statement: Callable[[str], None],
-                        properties: dict | None = None, dialect: str = "merge"):
+                        properties: dict | None = None, dialect: str = "merge") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that upserts each micro-batch's totals by ``keys``.
 
-    The batch id is part of the staging table name, so a replayed batch
-    re-stages and re-merges the same absolute values: a no-op on the target.
+    A replayed batch merges the same absolute values again: a no-op on the target.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_jdbc(batch, url, table, keys, run_statement, staging_table=f"{table}_staging_{batch_id}",
-                    properties=properties, dialect=dialect)
+        upsert_jdbc(batch, url, table, keys, run_statement, properties=properties, dialect=dialect)
     return handle

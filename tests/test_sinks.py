@@ -1,10 +1,11 @@
 import decimal
 
+import duckdb
 import pytest
 
 from rill.session import shared_dir
 from rill.sinks.files import insert_by_position, read_csv, register_sink_table, write_csv, write_csv_partitioned
-from rill.sinks.jdbc import merge_statement
+from rill.sinks.jdbc import jdbc_upsert_handler, merge_statements
 from rill.streaming.keyed import KeyedTable
 
 
@@ -38,11 +39,29 @@ def test_insert_by_position_casts_and_fails_on_overflow(spark, tmp_path):
         insert_by_position(too_big, table)
 
 
-def test_merge_statement_is_null_safe_on_keys():
-    sql = merge_statement("daily", "daily_staging", ["day_str"], ["pv"])
-    assert sql.startswith("MERGE INTO daily t USING daily_staging s ON (t.day_str = s.day_str OR")
-    assert "WHEN MATCHED THEN UPDATE SET pv = s.pv" in sql
-    assert "ON DUPLICATE KEY UPDATE pv = VALUES(pv)" in merge_statement("d", "s", ["k"], ["pv"], "mysql")
+def test_upserts_keep_one_row_per_key_and_drop_their_staging_tables(spark, monkeypatch):
+    database = duckdb.connect()
+    database.execute("CREATE TABLE daily (day_str VARCHAR, pv BIGINT)")
+
+    def write(writer, url, table, properties):
+        """Stands in for the JDBC writer: the database is in this process."""
+        staged = batch.toArrow()
+        database.register("staged", staged)
+        database.execute(f"CREATE TABLE {table} AS FROM staged")
+
+    monkeypatch.setattr(type(spark.range(1).write), "jdbc", write)
+    upsert = jdbc_upsert_handler("jdbc:none", "daily", ["day_str"], database.execute)
+    for number, rows in enumerate([[("d1", 1), (None, 2)], [("d1", 3), ("d2", 1)], [(None, 5)], [(None, 5)]]):
+        batch = spark.createDataFrame(rows, "day_str string, pv long")
+        upsert(batch, number)
+    assert set(database.execute("FROM daily").fetchall()) == {("d1", 3), ("d2", 1), (None, 5)}
+    assert database.execute("SELECT count(*) FROM daily").fetchone() == (3,)
+    assert database.execute("SHOW TABLES").fetchall() == [("daily",)]
+
+
+def test_mysql_upsert_matches_null_keys():
+    delete, insert = merge_statements("d", "s", ["k"], ["pv"], "mysql")
+    assert delete == "DELETE t FROM d t JOIN s s ON t.k <=> s.k" and insert == "INSERT INTO d (k, pv) SELECT k, pv FROM s"
 
 
 def test_keyed_table_replay_is_a_no_op(spark, tmp_path):
