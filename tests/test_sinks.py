@@ -45,9 +45,8 @@ def test_upserts_keep_one_row_per_key_and_drop_their_staging_tables(spark, monke
 
     def write(writer, url, table, properties):
         """Stands in for the JDBC writer: the database is in this process."""
-        staged = batch.toArrow()
-        database.register("staged", staged)
-        database.execute(f"CREATE TABLE {table} AS FROM staged")
+        database.execute(f"CREATE TABLE {table} (day_str VARCHAR, pv BIGINT)")
+        database.executemany(f"INSERT INTO {table} VALUES (?, ?)", [tuple(row) for row in batch.collect()])
 
     monkeypatch.setattr(type(spark.range(1).write), "jdbc", write)
     upsert = jdbc_upsert_handler("jdbc:none", "daily", ["day_str"], database.execute)
