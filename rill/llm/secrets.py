@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from rill.llm.corpus import documents, stored
 from rill.session import work_dir
 
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 ASSIGN = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
+#: What may stand between the pieces of a key: white space, quotes, comment marks and written-out line breaks.
+_BETWEEN = r"(?:\\[nrt]|[\s\"'>#*|,\\])*+"
+#: From the BEGIN line to the END line of the same name.  Without one, to the end of the
+#: Base64 text; its last piece may be short if it ends its line.  Possessive repeats keep
+#: the matcher's stack flat on long texts.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}[A-Za-z][A-Za-z-]*+: [^\r\n\\]*+)*+"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/]++(?:=|(?=[\s\"',]*+$)|(?=[\x20\t\"',+]*+(?:[\r\n]|\\[nr])))=?)?+)?+")
 #: Kind: pattern, least length, literals of which a lower-cased text with a match has at least one.
 RULES = {
     "assign": (ASSIGN, 12, ("passw", "secret", "token", "api_key", "apikey")),
     "access": (r"AKIA[A-Z0-9]+", 18, ("akia",)),
     "hex": (r"[0-9a-f]{16,}", 16, ()),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, ("private key-----",)),
+    "private_key": (PRIVATE_KEY, 1, ("private key-----",)),
     "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 1, ("eyj",)),
     "url_login": (r"[a-z][a-z0-9+]*://[^\s:/@]+:[^\s:/@]+@", 1, ("://",)),
 }

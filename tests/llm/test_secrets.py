@@ -1,4 +1,6 @@
+import random
 import re
+import string
 
 from rill.llm.secrets import document_secrets, redact, scan
 
@@ -36,3 +38,23 @@ def test_redacted_texts(make_docs, tmp_path):
 def test_stored_documents(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert document_secrets(spark, str(tmp_path)).filter("spans = ''").count() == 7
+
+
+def test_no_part_of_a_private_key_stays(make_docs, tmp_path):
+    # The keys are random letters made up for the test.
+    rng = random.Random(4)
+    lines = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(20)] + ["Zk9+/w3Q=="]
+    begin, end = ("-----%s RSA PRIVATE KEY-----" % w for w in ("BEGIN", "END"))
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    body, long = "\n".join(lines), "\n".join(lines[:20] * 800)
+    texts = {
+        "whole": f"{begin}\n{body}\n{end}", "encrypted": f"{begin}\n{head}{body}\n{end}", "one line": f"{begin} {' '.join(lines)} {end}",
+        "in JSON": "\\n".join([begin, *lines, end]), "no end": f"{begin}\n{body}", "encrypted, no end": f"{begin}\n{head}{body}",
+        "in a comment, no end": "\n# ".join([begin, *lines]), "in JSON, no end": "\\n".join([begin, *lines]),
+        "short last piece": f"{begin}\n{lines[0]}\nZk9w3Q", "long": f"{begin}\n{long}\n{end}", "long, no end": f"{begin}\n{long}",
+        "many dashes": f"{begin}\n{'a-' * 200_000}\n{end}", "mark only": begin}
+    docs = make_docs([(i, f"Before it.\n{t}\nAfter the key - more.", "en", "a") for i, t in enumerate(texts.values())]
+                     + [(99, f"{begin}\n{body}\nbetween the keys\n{begin}\n{body}\n{end}", "en", "a")])
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, str(tmp_path / "ledger")).collect()}
+    assert clean.pop(99) == "[secret]\nbetween the keys\n[secret]"
+    assert dict(zip(texts, clean.values(), strict=True)) == dict.fromkeys(texts, "Before it.\n[secret]\nAfter the key - more.")
