@@ -4,6 +4,10 @@ Wherever a common word (an anchor) stands, the next two content words and the an
 form a signature.  Running prose has many anchors, menus and tables have few, so the
 set of signatures stands for what a page says.  Two sets whose sizes lie far apart
 cannot be similar; the comparison stops as soon as a bound from the sizes shows that.
+
+The search for all similar documents puts each set's signatures in one order, rarest in
+the corpus first.  Two similar sets share one of their first few signatures, so only sets
+that meet there, in the same or neighbouring size classes, are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.corpus import documents
+from rill.llm.components import connected_components
+from rill.llm.corpus import documents, map_texts, stored, utf8
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -26,6 +31,9 @@ ANCHORS = frozenset(
     "le la les de et est un une du que en pour dans il au sur pas des "
     "el los las y del por con para se una no su es lo como".encode().split())
 CHAIN = 2
+SIMILAR = 0.8
+#: Sets that share a signature are compared in slices of about this many, so that no task holds them all.
+SLICE = 2_000
 _MARKS = b".,;:!?\"'()[]{}*#$%&|"
 
 
@@ -137,6 +145,84 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
                                    "edited_fingerprint string, near_edited double, near_next double")
 
 
+def _meeting_places(sets: DataFrame, least: float) -> DataFrame:
+    """``place, set_id``: the places where each set meets all sets that can be similar to it."""
+    parts = sets.select("set_id", "size", "level", F.explode("sigs").alias("sig"))
+    shared = parts.groupBy("sig").agg(F.count("*").alias("n")).filter("n > 1")
+    held = parts.join(shared, "sig").groupBy("set_id", "size", "level").agg(
+        F.array_sort(F.collect_list(F.struct("n", "sig"))).alias("held"))
+    # Signatures of no other set come first in the order and need no place.
+    first = F.col("size") - F.ceil(F.lit(least) * F.col("size") - 1e-9) + 1 - (F.col("size") - F.size("held"))
+    levels = F.explode(F.array(F.col("level") - 1, F.col("level"))).alias("level")
+    placed = stored(held.filter(first > 0).select("set_id", "level", F.explode(F.slice("held", 1, first.cast("int"))).alias("x"))
+                    .select("set_id", F.col("x.sig").alias("sig"), levels), "signature-places")
+    slices = placed.groupBy("sig", "level").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "sig", "level", F.ceil(F.col("n") / SLICE).cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("slices")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.struct(
+        F.col("sig"), F.col("level"), F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
+    return placed.join(slices, ["sig", "level"]).select(F.explode(pairs).alias("place"), "set_id")
+
+
+def link_similar(members: list[tuple[str, np.ndarray]], least: float) -> list[tuple[str, str]]:
+    """Links that connect all similar sets; a set is compared with a connected group until one member is similar."""
+    groups: list[list[tuple[str, np.ndarray]]] = []
+    links = []
+    for name, sigs in members:
+        near, rest = [(name, sigs)], []
+        for group in groups:
+            match = next((other for other, theirs in group if pruned_jaccard(sigs, theirs, least)), None)
+            if match is None:
+                rest.append(group)
+            else:
+                links.append((min(name, match), max(name, match)))
+                near = group + near
+        groups = [*rest, near]
+    return links
+
+
+def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
+    """``key, class_id`` for every row of ``docs``, wherever similar rows stand.
+
+    Rows whose signature sets have a Jaccard similarity of ``least`` or more, above 0,
+    are linked; ``class_id`` is the smallest key reachable over such links, the row's
+    own included.  A null text counts as empty.
+    """
+
+    def sign(texts: pa.Array) -> dict[str, object]:
+        sets = [signatures(data) for data in utf8(texts)]
+        return {"sigs": pa.array(sets, pa.list_(pa.int64())), "size": pa.array(map(len, sets), pa.int32()),
+                "level": pa.array([size_class(len(s), least) for s in sets], pa.int32()),
+                "set_id": pa.array([hashlib.sha256(s.tobytes()).hexdigest() for s in sets], pa.string())}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, members = None, []
+        for batch in batches:
+            made = []
+            for i, (now, name) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                if now != place:
+                    made += link_similar(members, least)
+                    place, members = now, []
+                members.append((name, np.array(batch.column(2)[i].values)))
+            yield _link_rows(made)
+        yield _link_rows(link_similar(members, least))
+
+    marked = stored(map_texts(docs.select(F.col(key).alias("key"), text), "key", text,
+                              "sigs array<bigint>, size int, level int, set_id string", sign), "signature-sets")
+    sets = stored(marked.dropDuplicates(["set_id"]).drop("key"), "distinct-signature-sets")
+    meeting = _meeting_places(sets, least).join(sets.select("set_id", "sigs"), "set_id").select("place", "set_id", "sigs")
+    links = meeting.repartition("place").sortWithinPartitions("place", "set_id").mapInArrow(compare, "low string, high string")
+    reached = connected_components(links).withColumnRenamed("node", "set_id")
+    keyed = stored(marked.select("key", "set_id").join(reached, "set_id", "left").select(
+        "key", F.coalesce("component", "set_id").alias("component")), "signature-classes")
+    smallest = keyed.groupBy("component").agg(F.min("key").alias("class_id"))
+    return keyed.join(smallest, "component").select(F.col("key").alias(key), "class_id")
+
+
+def _link_rows(links: list[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.string()) for i in (0, 1)], names=["low", "high"])
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all stored documents and their likeness to an edited text and to the next document."""
     return compare_with_next(documents(spark, folder, "doc_id", "text"))
