@@ -1,7 +1,8 @@
 """License scans: exact phrases, and text blocks that contain most of a license notice.
 
-Blocks are the sentences and lines of a text.  A block matches a notice if it holds
-at least a given share of the notice's distinct words.  The search is an exact
+Blocks are the sentences of a text; a blank line ends one too, a single line break does
+not, so wrapped notices stay whole.  A block matches a notice if it holds at least a
+given share of the notice's distinct words.  The search is an exact
 set-similarity join: Spark counts how often the notices' words occur in the whole
 corpus, and the words of each notice are put in that order, rarest first.  A
 matching block must hold one of the first few words, which almost no other block
@@ -34,7 +35,8 @@ NOTICES = (
 )
 CONTAINMENT = 0.8
 _GAPS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_BLOCK_END = re.compile(rb"\n|[.!?;](?=\s)")
+#: The end of a sentence, or a line that is blank apart from comment marks.
+_BLOCK_END = re.compile(rb"[.!?;](?=\s)|\n[^\S\n]*+[#*/%;<>!-]*+[^\S\n]*+(?=\n)")
 
 
 def words(text: bytes) -> list[bytes]:

@@ -1,3 +1,5 @@
+import textwrap
+
 import numpy as np
 
 from rill.llm.licenses import NOTICES, NoticeIndex, scan_licenses, words
@@ -31,3 +33,15 @@ def test_phrases_notices_and_odd_rows(make_docs, odd_docs):
     assert found[3][1:5] == (0, None, None, "")
     assert scan_licenses(odd_docs).filter("labels = '' and score = 0").count() == 7
     assert scan_licenses(odd_docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices_are_found_at_every_width(make_docs):
+    rows, wanted = [], {}
+    for label, notice in NOTICES:
+        for width in (20, 34, 47, 60, 72):
+            for mark in ("", "# ", " * ", "// "):
+                wanted[len(rows)] = label
+                lines = ["Some Title", "", *textwrap.wrap(notice, width), "", "other words"]
+                rows.append((len(rows), "\n".join(mark + line for line in lines), "en", "a"))
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs(rows)).collect()}
+    assert found == wanted
