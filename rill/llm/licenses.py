@@ -2,7 +2,7 @@
 
 Blocks are the sentences of a text; a blank line ends one too, a single line break does
 not, so wrapped notices stay whole.  A block matches a notice if it holds at least a
-given share of the notice's distinct words.  The search is an exact
+given share of the notice's distinct words, and the words that tell its license apart.  The search is an exact
 set-similarity join: Spark counts how often the notices' words occur in the whole
 corpus, and the words of each notice are put in that order, rarest first.  A
 matching block must hold one of the first few words, which almost no other block
@@ -33,6 +33,15 @@ NOTICES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("all-rights-reserved", "All rights reserved"),
 )
+#: What a block must hold, in words between single blanks, whatever else of the notice is missing.
+TELLING = {label: [re.compile(pattern) for pattern in patterns] for label, patterns in {
+    "mit": (rb" mit licen[sc]e | person obtaining a copy of this software ",),
+    "apache-2": (rb" apache (?:software )?licen[sc]e (?:version |v )?v?2 (?!1 )",),
+    "cc-by-nc": (rb" by nc ",),
+    "gpl-3": (rb" gnu general public licen[sc]e ", rb" (?:version |v|gpl ?|licen[sc]e )3 "),
+    "bsd": (rb" redistribution and use ", rb" source and binary forms "),
+    "all-rights-reserved": (rb" all rights reserved ",),
+}.items()}
 CONTAINMENT = 0.8
 _GAPS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: The end of a sentence, or a line that is blank apart from comment marks.
@@ -44,6 +53,12 @@ def words(text: bytes) -> list[bytes]:
     return _GAPS.sub(b" ", text.lower()).split()
 
 
+def tells_apart(label: str, block: bytes) -> bool:
+    """Whether a block holds the words that no notice of another license has."""
+    spaced = b" " + b" ".join(words(block)) + b" "
+    return all(pattern.search(spaced) for pattern in TELLING[label])
+
+
 class NoticeIndex:
     """Notices with their words in ascending corpus frequency, found by the words of their prefixes."""
 
@@ -122,7 +137,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             if not index.value.by_word.keys().isdisjoint(own):
                 for block in _BLOCK_END.split(data):
                     for label, share in index.value.matches(block):
-                        found[label] = max(share, found.get(label, 0.0))
+                        if tells_apart(label, block):
+                            found[label] = max(share, found.get(label, 0.0))
             starts = [place for place, _ in places]
             rows.append((len(own), len(places), min(starts, default=None), max(starts, default=None),
                          ",".join(sorted(base)), ",".join(sorted(base | found.keys())),

@@ -45,3 +45,17 @@ def test_wrapped_notices_are_found_at_every_width(make_docs):
                 rows.append((len(rows), "\n".join(mark + line for line in lines), "en", "a"))
     found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs(rows)).collect()}
     assert found == wanted
+
+
+def test_labels_need_the_words_that_name_the_license(make_docs):
+    texts = {
+        "Released under the GPL License": "", "Licensed under CC BY 4.0": "", "Licensed under CC BY-NC 3.0": "cc-by-nc",
+        "This work is licensed under the GNU General Public License, version 2": "",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "",
+        "The work is licensed under the GNU General Public License, version 3": "gpl-3",
+        "Licensed under the Apache License, Version 1.0": "", "Licensed under the Apache License 2.0": "apache-2",
+        "Researchers at MIT released it under the new plan": "", "Published under the MIT License": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "",
+        "All the rights were reserved": ""}
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()}
+    assert dict(zip(texts, (found[i] for i in range(len(texts))), strict=True)) == texts
