@@ -37,7 +37,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text, and whether they decode to the same text."""
     return bpe.with_token_ids(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
@@ -46,7 +46,7 @@ STAGES = [
     ("simhash near-dedup", near_duplicates),
     ("secret scans", secret_scan),
     ("source mixing", source_mixing),
-    ("bpe encoding", tokenize),
+    ("bpe encoding and decoding", tokenize),
 ]
 
 

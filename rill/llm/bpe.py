@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,11 @@ class BpeCodec:
         """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
         return self.encoding.decode(ids, errors="replace")
 
+    def encode_checked(self, text: str) -> tuple[np.ndarray, bool]:
+        """Token ids, and whether they decode to the same text."""
+        ids = self.encode(text)
+        return np.array(ids, np.int32), self.decode(ids) == text
+
 
 @lru_cache(maxsize=4)
 def codec(path: str) -> BpeCodec:
@@ -122,11 +128,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip_digests(documents(spark, folder, "doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-def with_token_ids(docs: DataFrame, path: str, text: str = "text", name: str = "token_ids") -> DataFrame:
-    """``docs``, all columns in place, with the token ids of each text as one more column."""
+def with_token_ids(docs: DataFrame, path: str, text: str = "text", name: str = "token_ids",
+                   same: str = "decodes_to_text") -> DataFrame:
+    """``docs``, all columns in place, with each text's token ids and whether they decode to that text.
+
+    A null text counts as empty.
+    """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts):
-        return texts.map(lambda t: np.array(codec(path).encode(t or ""), np.int32))
+    @F.pandas_udf("ids array<int>, same boolean")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([codec(path).encode_checked(t or "") for t in texts], columns=["ids", "same"])
 
-    return docs.withColumn(name, ids(F.col(text)))
+    made = docs.withColumn("coded_", coded(F.col(text)))
+    return made.select(*docs.columns, F.col("coded_.ids").alias(name), F.col("coded_.same").alias(same))

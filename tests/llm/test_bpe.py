@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rill.llm.bpe import BpeCodec, decode_texts, encode_texts
+from rill.llm.bpe import BpeCodec, decode_texts, encode_texts, with_token_ids
 from rill.llm.corpus import tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -34,3 +34,12 @@ def test_odd_rows(odd_docs):
     encoded = encode_texts(odd_docs, PATH)
     assert sorted(tuple(r) for r in decode_texts(encoded, PATH).collect()) == texts
     assert encode_texts(odd_docs.limit(0), PATH).count() == 0
+
+
+def test_token_ids_are_decoded_again(odd_docs, monkeypatch):
+    rows = with_token_ids(odd_docs, PATH).collect()
+    assert len(rows) == 7 and all(r["decodes_to_text"] for r in rows)
+    assert {r["doc_id"]: r["token_ids"] for r in rows} == {r["doc_id"]: r["token_ids"] for r in encode_texts(odd_docs, PATH).collect()}
+    whole = SMALL._whole
+    monkeypatch.setattr(SMALL, "_whole", lambda text: whole(text)[:-1])  # an encoder that loses a token
+    assert not SMALL.encode_checked("the cat sat")[1]
