@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.llm.corpus import documents, map_texts, utf8
@@ -118,37 +118,68 @@ def _phrase_places(spaced: bytes) -> list[tuple[int, str]]:
     return places
 
 
-def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for every row of ``docs``; a null text counts as empty.
+def _blocks(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every block of a text, in bytes."""
+    start = 0
+    for end in _BLOCK_END.finditer(data):
+        yield start, end.start()
+        start = end.end()
+    yield start, len(data)
 
-    Columns: ``n_words``; number, first and last word of the exact phrases and
-    their labels; ``labels`` with those of the notices found too; ``score``, the
-    largest containment (1 for a phrase, 0 for nothing).
+
+def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every phrase and every matching block of each row of ``docs``; a null text counts as empty.
+
+    Columns: ``n_words``; ``phrases`` with the first word's number and the label;
+    ``notices`` with the block's start and end in characters, label and containment.
     """
     vocabulary = {word for _, notice in NOTICES for word in words(notice.encode())}
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(count_words(docs, vocabulary, text)))
+    phrase = pa.struct([("word", pa.int64()), ("label", pa.string())])
+    notice = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("containment", pa.float64())])
+
+    def notices(data: bytes) -> Iterator[dict[str, object]]:
+        for start, end in _blocks(data):
+            block, best = data[start:end], {}
+            for label, share in index.value.matches(block):
+                if tells_apart(label, block):
+                    best[label] = max(share, best.get(label, 0.0))
+            if best:
+                first = len(data[:start].decode())
+                for label, share in best.items():
+                    yield {"start": first, "end": first + len(block.decode()), "label": label, "containment": share}
 
     def run(texts: pa.Array) -> dict[str, object]:
-        rows = []
+        sizes, phrases, found = [], [], []
         for data in utf8(texts):
             own = words(data)
-            places = _phrase_places(b" " + b" ".join(own) + b" ")
-            base, found = {label for _, label in places}, {}
-            if not index.value.by_word.keys().isdisjoint(own):
-                for block in _BLOCK_END.split(data):
-                    for label, share in index.value.matches(block):
-                        if tells_apart(label, block):
-                            found[label] = max(share, found.get(label, 0.0))
-            starts = [place for place, _ in places]
-            rows.append((len(own), len(places), min(starts, default=None), max(starts, default=None),
-                         ",".join(sorted(base)), ",".join(sorted(base | found.keys())),
-                         1.0 if base else max(found.values(), default=0.0)))
-        kinds = (pa.int64(),) * 4 + (pa.string(),) * 2 + (pa.float64(),)
-        names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
-        return {n: pa.array(v, k) for n, v, k in zip(names, zip(*rows, strict=True), kinds, strict=True)}
-
-    return map_texts(docs, key, text, "n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-                                      "base_labels string, labels string, score double", run)
+            sizes.append(len(own))
+            phrases.append([{"word": place, "label": label} for place, label in _phrase_places(b" " + b" ".join(own) + b" ")])
+            found.append([] if index.value.by_word.keys().isdisjoint(own) else list(notices(data)))
+        return {"n_words": pa.array(sizes, pa.int64()), "phrases": pa.array(phrases, pa.list_(phrase)),
+                "notices": pa.array(found, pa.list_(notice))}
+
+    return map_texts(docs, key, text, "n_words bigint, phrases array<struct<word:bigint,label:string>>, "
+                                      "notices array<struct<start:bigint,end:bigint,label:string,containment:double>>", run)
+
+
+def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """A summary of :func:`find_licenses`, one row for every row of ``docs``.
+
+    Columns: ``n_words``; number, first and last word of the exact phrases and
+    their labels; ``labels`` with those of the notices found too; ``score``, the
+    largest containment (1 for a phrase, 0 for nothing).
+    """
+    places, base = F.col("phrases.word"), F.col("phrases.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return find_licenses(docs, key, text).select(
+        key, "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), listed(base).alias("base_labels"),
+        listed(F.concat(base, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

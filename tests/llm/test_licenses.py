@@ -2,7 +2,7 @@ import textwrap
 
 import numpy as np
 
-from rill.llm.licenses import NOTICES, NoticeIndex, scan_licenses, words
+from rill.llm.licenses import NOTICES, NoticeIndex, find_licenses, scan_licenses, words
 
 
 def test_index_finds_every_block_that_a_full_comparison_finds():
@@ -59,3 +59,12 @@ def test_labels_need_the_words_that_name_the_license(make_docs):
         "All the rights were reserved": ""}
     found = {r["doc_id"]: r["labels"] for r in scan_licenses(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()}
     assert dict(zip(texts, (found[i] for i in range(len(texts))), strict=True)) == texts
+
+
+def test_every_notice_is_returned_with_its_place(make_docs):
+    text = "Ünï 你好. All rights reserved. Some words.\n\nPublished under the\nMIT License. Ü. All rights reserved"
+    row = find_licenses(make_docs([(1, text, "en", "a")])).first()
+    assert [(text[n["start"]:n["end"]].strip(), n["label"], n["containment"]) for n in row["notices"]] == [
+        ("All rights reserved", "all-rights-reserved", 1.0), ("Published under the\nMIT License", "mit", 0.8),
+        ("All rights reserved", "all-rights-reserved", 1.0)]
+    assert [tuple(p) for p in row["phrases"]] == [(8, "mit")]
