@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from rill.llm.corpus import documents, map_texts, tokenizer_file
+from rill.llm.corpus import documents, map_texts, slices, tokenizer_file
 
 #: How the vocabulary's tokenizer splits text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,14 +131,22 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_token_ids(docs: DataFrame, path: str, text: str = "text", name: str = "token_ids",
                    same: str = "decodes_to_text") -> DataFrame:
-    """``docs``, all columns in place, with each text's token ids and whether they decode to that text.
+    """``docs`` with each text's token ids and whether they decode to that text.
 
-    A null text counts as empty.
+    A null text counts as empty.  Columns of ``docs`` with the new names are replaced.
+    Texts are encoded in slices, and each text's ids go straight into a flat array, so
+    a task needs little more memory than its longest text.
     """
-
-    @F.pandas_udf("ids array<int>, same boolean")
-    def coded(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([codec(path).encode_checked(t or "") for t in texts], columns=["ids", "same"])
-
-    made = docs.withColumn("coded_", coded(F.col(text)))
-    return made.select(*docs.columns, F.col("coded_.ids").alias(name), F.col("coded_.same").alias(same))
+    kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in (name, same)))
+    place = kept.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, place):
+            coded = [codec(path).encode_checked(value.as_py() or "") for value in batch.column(place)]
+            ends = np.cumsum([0, *(len(ids) for ids, _ in coded)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([ids for ids, _ in coded]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array([ok for _, ok in coded], pa.bool_())],
+                                             names=[*kept.columns, name, same])
+
+    made = StructType([*kept.schema.fields]).add(name, ArrayType(IntegerType())).add(same, BooleanType())
+    return kept.mapInArrow(run, made)

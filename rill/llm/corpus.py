@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from rill.session import work_dir
@@ -13,6 +15,8 @@ from rill.sources.tables import load
 
 #: The six ASCII white-space characters that separate words (``bytes.split`` uses the same set).
 WHITE_SPACE = " \t\n\r\x0b\x0c"
+#: Text bytes that a function over texts gets at once, about; a longer text comes alone.
+SLICE_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -40,9 +44,23 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces with about ``SLICE_BYTES`` of text in ``column``, none of them empty."""
+    for batch in batches:
+        texts = batch.column(column)
+        if batch.num_rows and (pa.types.is_string(texts.type) or pa.types.is_binary(texts.type)):
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            piece = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+            starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                yield batch.slice(start, end - start)
+        elif batch.num_rows:
+            yield batch
+
+
 def map_texts(df: DataFrame, key: str, text: str, schema: str,
               function: Callable[[pa.Array], dict[str, object]]) -> DataFrame:
-    """Apply ``function`` to the text column batch by batch; returns ``key`` and the new columns.
+    """Apply ``function`` to slices of the text column; returns ``key`` and the new columns.
 
     Only the two named columns travel to Python, so other columns of ``df`` may
     have any name.  ``schema`` declares the columns that ``function`` returns.
@@ -50,11 +68,10 @@ def map_texts(df: DataFrame, key: str, text: str, schema: str,
     kind = df.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = function(batch.column(1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(v if isinstance(v, pa.Array) else pa.array(v) for v in made.values())],
-                    names=[key, *made])
+        for batch in slices(batches, 1):
+            made = function(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(v if isinstance(v, pa.Array) else pa.array(v) for v in made.values())],
+                names=[key, *made])
 
     return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, {schema}")

@@ -36,6 +36,16 @@ def test_odd_rows(odd_docs):
     assert encode_texts(odd_docs.limit(0), PATH).count() == 0
 
 
+def test_slices_change_nothing(odd_docs, monkeypatch):
+    from rill.llm import corpus
+
+    whole = with_token_ids(odd_docs, PATH).collect()
+    monkeypatch.setattr(corpus, "SLICE_BYTES", 5)
+    again = with_token_ids(odd_docs.coalesce(1), PATH)
+    assert sorted(whole, key=repr) == sorted(again.collect(), key=repr)
+    assert with_token_ids(again, PATH).columns == again.columns
+
+
 def test_token_ids_are_decoded_again(odd_docs, monkeypatch):
     rows = with_token_ids(odd_docs, PATH).collect()
     assert len(rows) == 7 and all(r["decodes_to_text"] for r in rows)
