@@ -138,7 +138,8 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text", name: str = "
     a task needs little more memory than its longest text.
     """
     kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in (name, same)))
-    place = kept.columns.index(text)
+    columns = kept.columns
+    place = columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, place):
@@ -146,7 +147,7 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text", name: str = "
             ends = np.cumsum([0, *(len(ids) for ids, _ in coded)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate([ids for ids, _ in coded]))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array([ok for _, ok in coded], pa.bool_())],
-                                             names=[*kept.columns, name, same])
+                                             names=[*columns, name, same])
 
     made = StructType([*kept.schema.fields]).add(name, ArrayType(IntegerType())).add(same, BooleanType())
     return kept.mapInArrow(run, made)
