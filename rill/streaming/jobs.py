@@ -26,6 +26,7 @@ from rill.sources.delimited import ACTION_SCHEMA, parse_lines, read_lines
 from rill.streaming.changelog import StreamChangelog
 from rill.streaming.keyed import KeyedTable
 from rill.streaming.ordered import StreamAsOfJoin, StreamRollingCount
+from rill.streaming.state import state_on_disk
 
 NOW = {"availableNow": True}
 EVERY_10S = {"processingTime": "10 seconds"}
@@ -109,6 +110,24 @@ SHOPPER_SCHEMA = "user_id BIGINT, name STRING, age INT, city STRING, signup_time
 HIT_SCHEMA = "hit_id BIGINT, userid INT, page STRING, hit_time TIMESTAMP_NTZ"
 
 
+def start_distinct_orders(spark: SparkSession, source: str, target: str, checkpoint: str, repeats_within: str | None = None,
+                          trigger: dict = EVERY_10S) -> StreamingQuery:
+    """Append every distinct whole order record when it is first seen, and never again.
+
+    All columns are compared, NULL equal to NULL.  The records seen are kept in state on
+    disk, for ever or, with ``repeats_within`` (such as ``"2 days"``), until the newest
+    ``arrival_time`` is so far past them.
+    """
+    rows = file_stream(spark, source, ORDER_SCHEMA)
+    if repeats_within:
+        timed = rows.withColumn("_at", F.timestamp_micros(epoch_us_of("arrival_time"))).withWatermark("_at", repeats_within)
+        rows = timed.dropDuplicatesWithinWatermark(rows.columns).drop("_at")
+    else:
+        rows = rows.dropDuplicates()
+    with state_on_disk(spark):
+        return _file_sink(rows, target, checkpoint, trigger)
+
+
 def start_user_counts(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
                       trigger: dict = EVERY_10S) -> StreamingQuery:
     """Running order count per user kept in a keyed table (NULL user is a key).

@@ -200,3 +200,14 @@ def test_location_stream_keeps_every_record_when_calls_never_return(spark, tmp_p
     assert got == {("d1", 0, "North"), ("d2", 1, None), ("d1", 1, "North"), ("d3", 1, None)}
     assert spark.read.parquet(f"{tmp_path}/short").count() == 2
     assert time.monotonic() - started < 120
+
+
+def test_a_repeat_after_a_restart_is_not_emitted(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    rows = [(1, None, "tea", 2, None, 5, at), (2, 7, None, None, "Euro", 6, at), (2, 7, "", None, "Euro", 6, at)]
+    for within in (None, "1 day"):
+        base = f"{tmp_path}/{within}"
+        for part in (rows[:2] + rows[:1], rows):
+            spark.createDataFrame(part, jobs.ORDER_SCHEMA).write.mode("append").parquet(f"{base}/in")
+            jobs.wait(jobs.start_distinct_orders(spark, f"{base}/in", f"{base}/out", f"{base}/ck", within, NOW))
+        assert sorted(map(tuple, spark.read.parquet(f"{base}/out").collect()), key=repr) == sorted(rows, key=repr)
