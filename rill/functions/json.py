@@ -78,7 +78,7 @@ def repair_quoted_object(text: Column | str, field: str) -> Column:
     """Undo the wrapping of an object in quotes without escaping its inner quotes.
 
     ``"field": "{...}"`` becomes ``"field": {...}``.  Only meant for text that
-    does not parse as it is.
+    does not parse as it is.  The object may hold line breaks.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(text, r'"' + field + r'"\s*:\s*"(\{.*\})"', '"' + field + '": $1')
+    return F.regexp_replace(text, r'"' + field + r'"\s*:\s*"((?s)\{.*\})"', '"' + field + '": $1')

@@ -40,18 +40,21 @@ def snapshot_as_of(versions: DataFrame, key: str, time_col: str, seq_col: str,
 
 def as_of_join(probes: DataFrame, versions: DataFrame, probe_key: Column, probe_time_us: Column,
                version_key: Column, version_time_us: Column, version_seq: Column,
-               version_payload: Sequence[str], bucket_us: int = 900 * 1_000_000) -> DataFrame:
-    """Inner as-of join: every probe row with the version in force at its time.
+               version_payload: Sequence[str], bucket_us: int = 900 * 1_000_000,
+               keep_unmatched: bool = False) -> DataFrame:
+    """As-of join: every probe row with the version in force at its time.
 
     ``probe_time_us`` / ``version_time_us`` are epoch microseconds.  A probe
     matches the version of an equal key with the latest time at or before the
     probe time, ties to the greatest ``version_seq``.  A NULL key, an unknown
-    key, or a probe earlier than every version of its key gives no row.
+    key, a NULL time, or a probe earlier than every version of its key gives no
+    row, or one with a NULL payload when ``keep_unmatched``.
     Returns every probe column plus ``version_payload``.
     """
     pcols = probes.columns
+    usable = F.lit(keep_unmatched) | (F.col("_k").isNotNull() & F.col("_t").isNotNull())
     p = (probes.select(probe_key.alias("_k"), probe_time_us.alias("_t"), F.struct(*pcols).alias("_p"))
-         .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+         .where(usable)
          .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))))
     v = (versions.select(version_key.alias("_k"), version_time_us.alias("_t"),
                          F.struct(version_seq.alias("_seq"),
@@ -81,6 +84,6 @@ def as_of_join(probes: DataFrame, versions: DataFrame, probe_key: Column, probe_
     within = (Window.partitionBy("_k", "_b").orderBy("_t", "_ord", F.col("_v._seq"))
               .rowsBetween(Window.unboundedPreceding, 0))
     matched = (tagged.withColumn("_cur", F.last("_v", ignorenulls=True).over(within))
-               .where((F.col("_ord") == 1) & F.col("_cur").isNotNull()))
+               .where((F.col("_ord") == 1) & (F.lit(keep_unmatched) | F.col("_cur").isNotNull())))
     return matched.select(*[F.col(f"_p.{c}").alias(c) for c in pcols],
                           *[F.col(f"_cur.{c}").alias(c) for c in version_payload])

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from rill.functions import json as J
 from rill.functions.text import field, split_fields
+from rill.functions.time import epoch_us_of
 from rill.operators.enrich import Lookup, enrich_with_lookup
+from rill.operators.running import choose_bucket_width
+from rill.operators.stays import unbroken_runs
 from rill.session import work_dir
 from rill.sources.tables import load
 
@@ -162,6 +165,34 @@ def device_latest_position(spark: SparkSession, folder: str) -> DataFrame:
     return latest_positions(location_log(spark, folder))
 
 
+def province_stays(records: DataFrame, replies: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    """Each device's location reports merged into unbroken stays in one province.
+
+    A message sent again counts once, as first sent.  Reports without a valid time or a
+    province are left out and do not break a stay.  ``bucket_us`` cuts a device's history
+    into slices for separate tasks; by default it comes from the data.
+    """
+    sent = F.struct("kafka_time", "topic", "kafka_partition", "kafka_offset")
+    once = records.groupBy("value").agg(F.min(sent).alias("sent"))
+    parts = split_fields("value", ",")
+    date = field(parts, 3)
+    reports = once.where(F.size(parts) >= 5).select(
+        field(parts, 1).alias("id"), F.concat_ws(",", field(parts, 4), field(parts, 5)).alias("_coord"), "sent",
+        F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), date.try_cast("timestamp_ntz")).alias("at"))
+    provinces = replies.select(F.col("coord_key").alias("_coord"),
+                               province_of_reply(F.col("http_status"), F.col("body")).alias("province"))
+    placed = reports.where("at is not null").join(provinces.where("province <> '[]'"), "_coord")
+    width = bucket_us or choose_bucket_width(placed, ["id"], epoch_us_of("at"))
+    stays = unbroken_runs(placed, "id", "province", "at", ["sent"], F.floor(epoch_us_of("at") / width))
+    return stays.select("id", F.col("run_no").alias("stay_no"), "province", F.col("begins").alias("entered_at"),
+                        F.col("ends").alias("last_seen"), F.col("rows").alias("reports"))
+
+
+def device_province_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement history of each device."""
+    return province_stays(location_log(spark, folder), load(spark, folder, "geocode_replies"))
+
+
 LOCATION_FEED_DECODE_SQL = "SELECT topic, kafka_partition, kafka_offset, value AS line FROM location_log"
 
 LOCATION_LINE_SPLIT_SQL = """
@@ -214,3 +245,22 @@ SELECT id, arg_max(reported_at, (reported_at, kafka_time, kafka_partition, kafka
   arg_max(latitude, (reported_at, kafka_time, kafka_partition, kafka_offset)) AS latitude
 FROM t WHERE reported_at IS NOT NULL GROUP BY id
 """
+
+DEVICE_PROVINCE_STAYS_SQL = f"""
+WITH l AS (
+  SELECT value, min((kafka_time, topic, kafka_partition, kafka_offset)) AS sent FROM location_log
+  WHERE value IS NOT NULL GROUP BY value
+), p AS (SELECT sent, string_split(value, ',') AS f FROM l),
+g AS ({GEOCODE_PROVINCE_EXTRACT_SQL}),
+r AS (
+  SELECT f[1] AS id, TRY_CAST(f[3] AS TIMESTAMP) AS t, sent, g.province
+  FROM p JOIN g ON g.coord_key = f[4] || ',' || f[5]
+  WHERE len(f) >= 5 AND g.province <> '[]' AND TRY_CAST(f[3] AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(f[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+), c AS (
+  SELECT *, lag(province) OVER w IS DISTINCT FROM province AS moved FROM r WINDOW w AS (PARTITION BY id ORDER BY t, sent)
+), n AS (SELECT *, sum(CAST(moved AS INT)) OVER (PARTITION BY id ORDER BY t, sent) AS stay_no FROM c)
+SELECT id, CAST(stay_no AS BIGINT) AS stay_no, any_value(province) AS province, min(t) AS entered_at, max(t) AS last_seen,
+  count(*) AS reports
+FROM n GROUP BY id, stay_no
+"""

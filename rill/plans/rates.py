@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions.time import HOUR_MS, epoch_us_of, utc_from_epoch_ms
@@ -32,13 +32,13 @@ def rate_snapshot_as_of(spark: SparkSession, folder: str,
 
 
 def convert_orders(orders: DataFrame, rate_history: DataFrame, probe: str = "arrival",
-                   bucket_seconds: int | None = None) -> DataFrame:
+                   bucket_seconds: int | None = None, keep_unmatched: bool = False) -> DataFrame:
     """Price orders at the rate version of their exact currency text.
 
     ``probe="arrival"`` uses ``arrival_time`` (processing time); ``"event"``
     uses ``rowtime`` (event time, epoch ms).  Adds ``rate_id``, ``r_rate`` and
     ``converted = amount * r_rate`` (BIGINT; NULL when either is NULL).
-    Unmatched orders are dropped; duplicates stay.  ``bucket_seconds`` cuts
+    Unmatched orders are dropped unless ``keep_unmatched``; duplicates stay.  ``bucket_seconds`` cuts
     each currency's time axis into slices joined in parallel; ``None`` sizes
     them from the orders so the busiest currency-slice stays a few million rows.
     """
@@ -48,7 +48,7 @@ def convert_orders(orders: DataFrame, rate_history: DataFrame, probe: str = "arr
     joined = as_of_join(orders, rate_history, probe_key=F.col("currency"), probe_time_us=probe_us,
                         version_key=F.col("r_currency"), version_time_us=epoch_us_of("rate_time"),
                         version_seq=F.col("rate_id"), version_payload=["rate_id", "r_rate"],
-                        bucket_us=bucket_us)
+                        bucket_us=bucket_us, keep_unmatched=keep_unmatched)
     return joined.withColumn("converted", (F.col("amount").cast("bigint") * F.col("r_rate")).cast("bigint"))
 
 
@@ -73,6 +73,34 @@ def order_value_conversion_event_time(spark: SparkSession, folder: str) -> DataF
         "order_id", "currency", "amount", "rate_id", "r_rate", "converted")
 
 
+def explain_unpriced(orders: DataFrame, rate_history: DataFrame) -> DataFrame:
+    """Every order that has no value at its arrival, once, with the reason and the currency probably meant.
+
+    Reasons, the first that applies: ``no_currency``, ``unknown_currency``,
+    ``not_yet_rated`` (all versions come later), ``null_rate``, ``null_amount``.  The
+    probable currency of an unknown one differs from it only in letter case and outer spaces.
+    """
+    priced = convert_orders(orders, rate_history, keep_unmatched=True)
+    unpriced = priced.where("converted is null").dropDuplicates(["order_id"])
+    names = rate_history.groupBy(F.col("r_currency").alias("known")).agg(F.count("*").alias("versions"))
+    likely = names.groupBy(_plain("known").alias("plain")).agg(F.min("known").alias("likely_currency"))
+    named = unpriced.join(names, F.col("currency") == F.col("known"), "left").join(
+        likely, F.col("known").isNull() & (_plain("currency") == F.col("plain")), "left")
+    reason = (F.when(F.col("currency").isNull(), "no_currency").when(F.col("known").isNull(), "unknown_currency")
+              .when(F.col("rate_id").isNull(), "not_yet_rated").when(F.col("r_rate").isNull(), "null_rate")
+              .otherwise("null_amount"))
+    return named.select("order_id", "currency", "amount", "arrival_time", reason.alias("reason"), "likely_currency")
+
+
+def _plain(name: str) -> Column:
+    return F.lower(F.trim(name))
+
+
+def unpriced_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the conversion drops or cannot value."""
+    return explain_unpriced(_orders(spark, folder), _rates(spark, folder))
+
+
 def daily_converted_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and converted revenue per currency and arrival day."""
     conv = convert_orders(_orders(spark, folder), _rates(spark, folder), "arrival")
@@ -134,3 +162,15 @@ SELECT user_id,
   CAST(sum(converted) AS BIGINT) AS spend
 FROM ({EVENT_CONVERSION_SQL}) GROUP BY ALL
 """
+
+UNPRICED_ORDERS_SQL = f"""
+WITH c AS (SELECT DISTINCT order_id, rate_id, r_rate, converted FROM ({ARRIVAL_CONVERSION_SQL})),
+o AS (SELECT DISTINCT order_id, currency, amount, arrival_time FROM order_events)
+SELECT order_id, currency, amount, arrival_time,
+  CASE WHEN currency IS NULL THEN 'no_currency'
+       WHEN currency NOT IN (SELECT r_currency FROM currency_rates) THEN 'unknown_currency'
+       WHEN rate_id IS NULL THEN 'not_yet_rated' WHEN r_rate IS NULL THEN 'null_rate' ELSE 'null_amount' END AS reason,
+  CASE WHEN currency NOT IN (SELECT r_currency FROM currency_rates) THEN (
+    SELECT min(r_currency) FROM currency_rates WHERE lower(trim(r_currency)) = lower(trim(currency))) END AS likely_currency
+FROM o LEFT JOIN c USING (order_id) WHERE converted IS NULL
+"""

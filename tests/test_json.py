@@ -112,3 +112,10 @@ def test_validity(spark):
              '{"a":1}] x': False}
     df = spark.createDataFrame([(t, ok) for t, ok in cases.items()], "t string, ok boolean")
     assert df.where(parse("t").isNotNull() != F.col("ok")).count() == 0
+
+
+def test_quoted_context_may_hold_line_breaks(spark):
+    payload = '{"eventId": "e1", "context": "{"status": 2,\n"nopassMessage": "a b"}"}'
+    env = spark.createDataFrame([(1, None, payload)], "envelope_id bigint, received_at timestamp_ntz, payload string")
+    events, rejects = unwrap(env)
+    assert [(r["status"], r["nopass_message"]) for r in events.collect()] == [(2, "a b")] and rejects.count() == 0
