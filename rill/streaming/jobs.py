@@ -22,7 +22,7 @@ from rill.plans.envelopes import unwrap
 from rill.plans.locations import coordinates, enrich_with_replies
 from rill.plans.orders import order_projection
 from rill.sinks.files import CSV_OPTIONS, escape_breaks
-from rill.sources.delimited import ACTION_SCHEMA, parse_lines, read_lines
+from rill.sources.delimited import ACTION_SCHEMA, line_blocks, number_lines, parse_lines
 from rill.streaming.changelog import StreamChangelog
 from rill.streaming.keyed import KeyedTable
 from rill.streaming.ordered import StreamAsOfJoin, StreamRollingCount
@@ -74,20 +74,26 @@ def wait(queries: StreamingQuery | list[StreamingQuery]) -> None:
             raise RuntimeError(str(q.exception()))
 
 
+def _action_rows(batch: DataFrame) -> DataFrame:
+    """Typed rows of the action files in a micro-batch of line blocks."""
+    return parse_lines(number_lines(batch.sparkSession, batch), ACTION_SCHEMA, sep="|", mode="tolerant")
+
+
 def start_action_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                         root: str | None = None, trigger: dict = EVERY_10S,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Ingest new pipe-delimited action files into a typed Parquet table.
+    """Ingest new pipe-delimited action files of any size into a typed Parquet table.
 
     Lines are numbered per file, comment and blank lines skipped, lines with
-    the wrong field count dropped and unparsable fields set to NULL.  The file
-    sink commits each micro-batch once, so a restart neither loses nor
-    repeats lines.
+    the wrong field count dropped and unparsable fields set to NULL.  Each
+    micro-batch is stored under its id (``batch_id``), so a restart neither loses
+    nor repeats lines.
     """
-    lines = read_lines(spark, source, root=root if root is not None else source, stream=True,
-                       max_files_per_trigger=max_files_per_trigger)
-    typed = parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant")
-    return _file_sink(typed, target, checkpoint, trigger)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _action_rows(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    lines = line_blocks(spark, source, root if root is not None else source, True, max_files_per_trigger)
+    return _batch_sink(lines, write_batch, checkpoint, trigger, "append")
 
 
 def start_envelope_unwrap(spark: SparkSession, source: str, typed_target: str, quarantine_target: str,
@@ -252,11 +258,13 @@ def start_rolling_count(spark: SparkSession, source: str, target: str, checkpoin
     leaves once the newest one is ``delay_ms`` past it, and rows arriving
     later than that are dropped.
     """
-    lines = read_lines(spark, source, root=root if root is not None else source, stream=True,
-                       max_files_per_trigger=max_files_per_trigger)
-    rows = parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant").select("file_name", "line_no", "a", "rowtime")
     counts = StreamRollingCount(target, f"{checkpoint}/rolling", "a", "rowtime", ["rowtime", "file_name", "line_no"], delay_ms)
-    return _batch_sink(rows, counts.write_batch, checkpoint, trigger, "append")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts.write_batch(_action_rows(batch).select("file_name", "line_no", "a", "rowtime"), batch_id)
+
+    lines = line_blocks(spark, source, root if root is not None else source, True, max_files_per_trigger)
+    return _batch_sink(lines, write_batch, checkpoint, trigger, "append")
 
 
 def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, checkpoint: str,

@@ -40,7 +40,7 @@ def test_action_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     (src / "a.resent.csv").write_text(files["a.resent.csv"], encoding="utf-8")
     jobs.wait(jobs.start_action_ingest(spark, root, out, ckpt, root=root, trigger=NOW))
     jobs.wait(jobs.start_action_ingest(spark, root, out, ckpt, root=root, trigger=NOW))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     lines = [(f"actions/dt=2026-03-02/{n}", i + 1, line) for n, text in files.items()
              for i, line in enumerate(text.rstrip("\n").split("\n"))]
     want = sorted(tuple(r) for r in parse_lines(
