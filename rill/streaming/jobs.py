@@ -22,11 +22,11 @@ from rill.plans.envelopes import unwrap
 from rill.plans.locations import coordinates, enrich_with_replies
 from rill.plans.orders import order_projection
 from rill.sinks.files import CSV_OPTIONS, escape_breaks
-from rill.sources.delimited import ACTION_SCHEMA, line_blocks, number_lines, parse_lines
+from rill.sources.delimited import ACTION_SCHEMA, line_blocks, number_lines, parse_lines, stream_numbered_lines
 from rill.streaming.changelog import StreamChangelog
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.ordered import StreamAsOfJoin, StreamRollingCount
-from rill.streaming.state import state_on_disk
+from rill.streaming.ordered import StreamAsOfJoin, StreamRollingCount, in_time_order
+from rill.streaming.state import computed_once, state_on_disk
 
 NOW = {"availableNow": True}
 EVERY_10S = {"processingTime": "10 seconds"}
@@ -258,13 +258,12 @@ def start_rolling_count(spark: SparkSession, source: str, target: str, checkpoin
     leaves once the newest one is ``delay_ms`` past it, and rows arriving
     later than that are dropped.
     """
-    counts = StreamRollingCount(target, f"{checkpoint}/rolling", "a", "rowtime", ["rowtime", "file_name", "line_no"], delay_ms)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.write_batch(_action_rows(batch).select("file_name", "line_no", "a", "rowtime"), batch_id)
-
-    lines = line_blocks(spark, source, root if root is not None else source, True, max_files_per_trigger)
-    return _batch_sink(lines, write_batch, checkpoint, trigger, "append")
+    lines = stream_numbered_lines(spark, source, root if root is not None else source, max_files_per_trigger)
+    rows = parse_lines(lines, ACTION_SCHEMA, sep="|", mode="tolerant").select("file_name", "line_no", "a", "rowtime")
+    counts = StreamRollingCount(target, f"{checkpoint}/rolling", "a", "rowtime", ["rowtime", "file_name", "line_no"])
+    with state_on_disk(spark):
+        return _batch_sink(in_time_order([rows], "rowtime", 1000, f"{delay_ms} milliseconds"), computed_once(counts.write_batch),
+                           checkpoint, trigger, "append")
 
 
 def start_young_spend_changelog(spark: SparkSession, joined: str, target: str, checkpoint: str,
@@ -295,9 +294,11 @@ def start_conversion(spark: SparkSession, orders_source: str, rates_source: str,
     rates = file_stream(spark, rates_source, RATE_SCHEMA).select(
         "r_currency", "rate_id", "r_rate", epoch_us_of("rate_time").alias("at"))
     converted = (F.col("amount").cast("bigint") * F.col("r_rate")).alias("converted")
-    priced = StreamAsOfJoin(target, f"{checkpoint}/as-of", "rate_id", delay_us, [converted])
-    return _batch_sink(priced.tagged(orders, "currency", "at", rates, "r_currency", "at"), priced.write_batch,
-                       checkpoint, trigger, "append")
+    priced = StreamAsOfJoin(target, f"{checkpoint}/as-of", "rate_id", [converted])
+    both = priced.tagged(orders, "currency", "at", rates, "r_currency", "at")
+    with state_on_disk(spark):
+        return _batch_sink(in_time_order(both, "_time", 1, f"{delay_us} microseconds"), computed_once(priced.write_batch),
+                           checkpoint, trigger, "append")
 
 
 def _hour_of_arrival() -> Column:

@@ -1,126 +1,143 @@
 """Stream operators that need their rows in event-time order: rolling counts and as-of joins.
 
-Rows wait in files until the stream's watermark has passed them.  Each micro-batch
-then hands the released rows to the batch operator, together with what earlier
-batches left behind: a count or the last version for each key.  A busy key is split
-over tasks as in the batch operator, and a result is final once published.
+Rows wait in Spark's state store until the watermark has passed them.  Each micro-batch
+then hands the released rows to the batch operator, together with what earlier batches
+left behind: a count or the last version for each key.  A busy key is split over tasks
+as in the batch operator, and a result is final once published.
 
-Everything is stored under the batch id, so a replayed batch changes nothing.
+Results are stored under the batch id, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rill.operators.rolling import rolling_key_count
 from rill.operators.temporal import as_of_join
 from rill.streaming.keyed import KeyedTable
+from rill.streaming.state import pack, unpack
 
+#: Tasks over which the waiting rows are spread.
+SALTS = 16
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-class HeldRows:
-    """Rows that wait until every input has moved ``delay`` past them.
 
-    ``time`` is a BIGINT column, ``delay`` is in its unit.  ``_stream`` tells the
-    ``inputs`` apart.  Rows that arrive behind the watermark, or without a time,
-    are dropped.
-    """
+class WaitingRows(StatefulProcessor):
+    """Holds rows in one piece for each micro-batch and releases those older than the watermark."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pieces = handle.getMapState("pieces", "first bigint, last bigint", "rows binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        self._keep(pd.concat(rows))
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        for piece in [p for p in self.pieces.keys() if p[0] < passed]:
+            rows = unpack(self.pieces.getValue(piece)[0])
+            self.pieces.removeKey(piece)
+            self._keep(rows[rows["at"] >= passed])
+            yield rows.loc[rows["at"] < passed, ["row"]]
+
+    def _keep(self, rows: pd.DataFrame) -> None:
+        if len(rows):
+            piece = int(rows["at"].min()), int(rows["at"].max())
+            if self.pieces.containsKey(piece):
+                rows = pd.concat([rows, unpack(self.pieces.getValue(piece)[0])])
+            self.pieces.updateValue(piece, (pack(rows[["at", "row"]]),))
+            self.handle.registerTimer(piece[0] // 1000 + 1)  # when the watermark lies behind the first row
+
+    def close(self) -> None:
+        """Nothing to close: the state store belongs to Spark."""
 
-    def __init__(self, path: str, time: str, delay: int, inputs: int = 1):
-        self.path, self.time, self.delay, self.inputs = path.rstrip("/"), time, delay, inputs
-        self.newest = KeyedTable(f"{self.path}/newest", ["_stream"])
-
-    def _watermark(self, spark: SparkSession, before: int) -> int | None:
-        newest = self.newest.read(spark, before=before)
-        seen, time = newest.agg(F.count("*"), F.min("newest")).first() if newest is not None else (0, None)
-        return time - self.delay if seen == self.inputs else None
-
-    def release(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch and return the rows that the watermark has passed with it."""
-        spark, time = batch.sparkSession, F.col(self.time)
-        rows = batch.where(time.isNotNull())
-        passed = self._watermark(spark, batch_id)
-        if passed is not None:
-            rows = rows.where(time >= passed)
-        if batch_id:
-            earlier = spark.read.schema(batch.schema).parquet(f"{self.path}/rows/batch_id={batch_id - 1}")
-            rows = rows.unionByName(earlier if passed is None else earlier.where(time >= passed))
-        folder = f"{self.path}/rows/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(folder)
-        held = spark.read.schema(batch.schema).parquet(folder)
-        newest = held.groupBy("_stream").agg(F.max(time).alias("newest"))
-        known = self.newest.read(spark, before=batch_id)
-        if known is not None:  # an input whose rows have all left keeps its time
-            newest = newest.unionByName(known).groupBy("_stream").agg(F.max("newest").alias("newest"))
-        self.newest.write_batch(newest, batch_id)
-        passed = self._watermark(spark, batch_id + 1)
-        return held.where(F.lit(False) if passed is None else time < passed)
+
+def in_time_order(streams: Sequence[DataFrame], time: str, unit_us: int, delay: str) -> DataFrame:
+    """The rows of all streams, each in the first micro-batch whose watermark has passed it.
+
+    The streams have equal columns; ``time`` is a BIGINT in units of ``unit_us``
+    microseconds.  The watermark stays ``delay`` behind the slowest stream.  Rows without a
+    time, or behind the watermark when they arrive, are dropped.  Start the query with state
+    on disk (:func:`rill.streaming.state.state_on_disk`).
+    """
+    waiting = None
+    for rows in streams:
+        at = F.col(time) * F.lit(unit_us)
+        part = rows.where(F.col(time).isNotNull()).select(
+            F.timestamp_micros(at).alias("event_time"), at.alias("at"), F.to_json(F.struct(*rows.columns), _JSON).alias("row"),
+            F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).alias("salt")).withWatermark("event_time", delay)
+        waiting = part if waiting is None else waiting.union(part)
+    released = waiting.groupBy("salt").transformWithStateInPandas(WaitingRows(), "row string", "Append", "EventTime")
+    return released.select(F.from_json("row", streams[0].schema, _JSON).alias("row")).select("row.*")
 
 
 class StreamRollingCount:
     """``foreachBatch`` target: each row with the number of rows among its key's last ``rows``.
 
-    Rows count in ``order_by`` order, which starts with ``time`` (epoch ms).  A null
-    key counts 0.  Results are stored under ``path``, waiting rows under ``state``.
+    Takes rows that :func:`in_time_order` has released.  They count in ``order_by`` order,
+    which starts with ``time`` (epoch ms).  A null key counts 0.  Results are stored under
+    ``path``, the keys' counts under ``state``.
     """
 
-    def __init__(self, path: str, state: str, key: str, time: str, order_by: Sequence[str], delay_ms: int,
-                 rows: int = 3, out: str = "rolling_count"):
+    def __init__(self, path: str, state: str, key: str, time: str, order_by: Sequence[str], rows: int = 3,
+                 out: str = "rolling_count"):
         self.path, self.key, self.time, self.order_by = path.rstrip("/"), key, time, list(order_by)
         self.rows, self.out = rows, out
-        self.held = HeldRows(f"{state}/held", time, delay_ms)
         self.counts = KeyedTable(f"{state}/counts", [key])
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def write_batch(self, ready: DataFrame, batch_id: int) -> None:
         """Publish the rows that this micro-batch releases."""
-        ready = self.held.release(batch.withColumn("_stream", F.lit("rows")), batch_id).drop("_stream")
         counted = rolling_key_count(ready, self.key, self.order_by, self.time, self.rows, self.out)
         totals = ready.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.count("*").alias("_seen"))
-        known = self.counts.read(batch.sparkSession, before=batch_id)
+        known = self.counts.read(ready.sparkSession, before=batch_id)
         if known is not None:
             before = known.withColumnRenamed("_seen", "_before")
             sum_of = F.coalesce("_before", F.lit(0))
             counted = counted.join(before, self.key, "left").withColumn(
                 self.out, F.least(F.col(self.out) + sum_of, F.lit(self.rows)).cast("bigint"))
             totals = totals.join(before, self.key, "left").select(self.key, (F.col("_seen") + sum_of).alias("_seen"))
-        counted.select(*batch.columns, self.out).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        counted.select(*ready.columns, self.out).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         self.counts.write_batch(totals, batch_id)
 
 
 class StreamAsOfJoin:
     """``foreachBatch`` target: each probe with the version of its key in force at its time.
 
-    Takes the rows of :func:`tagged`.  A probe waits until the versions up to its
-    time have been read; ties go to the greatest ``seq``.  Probes without an
+    Takes the rows of :func:`tagged` that :func:`in_time_order` has released, so the versions
+    up to a probe's time have been read; ties go to the greatest ``seq``.  Probes without an
     earlier version give no row.  ``extra`` columns are computed from the joined rows.
     """
 
-    def __init__(self, path: str, state: str, seq: str, delay_us: int = 0, extra: Sequence[Column] = ()):
+    def __init__(self, path: str, state: str, seq: str, extra: Sequence[Column] = ()):
         self.path, self.seq, self.extra = path.rstrip("/"), seq, list(extra)
-        self.held = HeldRows(f"{state}/held", "_time", delay_us, inputs=2)
         self.versions = KeyedTable(f"{state}/versions", ["_key"])
 
     @staticmethod
     def tagged(probes: DataFrame, probe_key: str, probe_time_us: str,
-               versions: DataFrame, version_key: str, version_time_us: str) -> DataFrame:
-        """Both inputs as one stream, for :meth:`write_batch`."""
-        def part(rows: DataFrame, name: str, key: str, time: str) -> DataFrame:
-            row = F.struct(*(c for c in rows.columns if c != time)).alias(name)
-            return rows.select(F.lit(name).alias("_stream"), F.col(key).alias("_key"), F.col(time).alias("_time"), row)
-
-        return part(probes, "probe", probe_key, probe_time_us).unionByName(
-            part(versions, "version", version_key, version_time_us), allowMissingColumns=True)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+               versions: DataFrame, version_key: str, version_time_us: str) -> list[DataFrame]:
+        """Both inputs with the same columns: ``_key``, ``_time``, and either ``probe`` or ``version``."""
+        def kind(rows: DataFrame, time: str) -> Column:
+            return F.struct(*(c for c in rows.columns if c != time))
+
+        probe, version = kind(probes, probe_time_us), kind(versions, version_time_us)
+        none = {name: F.lit(None).cast(rows.select(row.alias("r")).schema["r"].dataType).alias(name)
+                for name, rows, row in (("probe", probes, probe), ("version", versions, version))}
+        return [probes.select(F.col(probe_key).alias("_key"), F.col(probe_time_us).alias("_time"), probe.alias("probe"), none["version"]),
+                versions.select(F.col(version_key).alias("_key"), F.col(version_time_us).alias("_time"), none["probe"], version.alias("version"))]
+
+    def write_batch(self, ready: DataFrame, batch_id: int) -> None:
         """Publish the probes that this micro-batch releases."""
-        ready = self.held.release(batch, batch_id)
-        fresh = ready.where("_stream = 'version' and _key is not null").select("_key", "_time", "version")
-        known = self.versions.read(batch.sparkSession, before=batch_id)
+        fresh = ready.where("version is not null and _key is not null").select("_key", "_time", "version")
+        known = self.versions.read(ready.sparkSession, before=batch_id)
         versions = (fresh if known is None else fresh.unionByName(known)).select("_key", "_time", "version.*")
-        payload = batch.select("version.*").columns
-        matched = as_of_join(ready.where("_stream = 'probe'").select("_key", "_time", "probe"), versions,
+        payload = ready.select("version.*").columns
+        matched = as_of_join(ready.where("probe is not null").select("_key", "_time", "probe"), versions,
                              F.col("_key"), F.col("_time"), F.col("_key"), F.col("_time"), F.col(self.seq), payload)
         matched.select("probe.*", *payload).select("*", *self.extra).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={batch_id}")

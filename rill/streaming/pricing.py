@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rill.functions.time import epoch, epoch_us_of
+from rill.streaming.state import pack, unpack
 
 DAY_US = 86_400_000_000
 NEVER = np.iinfo(np.int64).max
@@ -31,9 +32,8 @@ class OrderValues(StatefulProcessor):
     """Signed changes of the orders' number and value for each user and day, and of the orders without a value."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getValueState("versions", "at array<bigint>, id array<bigint>, number array<bigint>, known array<boolean>")
-        self.orders = handle.getMapState("orders", "day bigint, first bigint", "id array<bigint>, user array<bigint>, "
-                                         "has_user array<boolean>, at array<bigint>, number array<bigint>, known array<boolean>")
+        self.versions = handle.getValueState("versions", "rows binary")
+        self.orders = handle.getMapState("orders", "day bigint, first bigint", "rows binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         batch = pd.concat(rows)
@@ -41,22 +41,22 @@ class OrderValues(StatefulProcessor):
         known = self._versions()
         if len(fresh):
             now = pd.concat([known, fresh[known.columns]]).drop_duplicates("id").sort_values(["at", "id"])
-            self.versions.update(tuple(now[c].tolist() for c in now.columns))
+            self.versions.update((pack(now),))
             later = known["at"][known["at"] > fresh["at"].max()]
             start, end = fresh["at"].min(), later.min() if len(later) else NEVER
             for piece in [k for k in self.orders.keys() if start // DAY_US <= k[0] <= end // DAY_US]:
-                old = pd.DataFrame(dict(zip(_ORDER, self.orders.getValue(piece))))
-                yield self._changes(old, known, now)
+                yield self._changes(unpack(self.orders.getValue(piece)[0]), known, now)
             known = now
         if len(orders):
             for day, piece in orders.groupby(orders["at"] // DAY_US):
-                self.orders.updateValue((int(day), int(piece["id"].min())), tuple(piece[c].tolist() for c in _ORDER))
+                self.orders.updateValue((int(day), int(piece["id"].min())), (pack(piece[_ORDER]),))
             yield self._changes(orders, None, known)
 
     def _versions(self) -> pd.DataFrame:
-        columns = self.versions.get() if self.versions.exists() else ([], [], [], [])
-        return pd.DataFrame({"at": np.array(columns[0], np.int64), "id": np.array(columns[1], np.int64),
-                             "number": np.array(columns[2], np.int64), "known": np.array(columns[3], bool)})
+        if self.versions.exists():
+            return unpack(self.versions.get()[0])
+        return pd.DataFrame({"at": np.array([], np.int64), "id": np.array([], np.int64),
+                             "number": np.array([], np.int64), "known": np.array([], bool)})
 
     @staticmethod
     def _valued(orders: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:

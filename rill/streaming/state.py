@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,8 +30,33 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(PROVIDER, before)
 
 
+def computed_once(write_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write_batch`` on a kept micro-batch, so that its several jobs do not each update the state anew."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that one query will fill and the next one watches; returns ``path``."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def pack(rows: pd.DataFrame) -> bytes:
+    """Rows as one Arrow stream, which a state variable stores much faster than lists of values."""
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes) -> pd.DataFrame:
+    """The rows that :func:`pack` stored."""
+    return pa.ipc.open_stream(packed).read_pandas()

@@ -20,3 +20,12 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Two shuffle partitions, for tests that start many small queries with state."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)

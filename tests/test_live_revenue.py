@@ -44,7 +44,7 @@ def _expected(orders, rates, shoppers):
 
 
 @pytest.mark.parametrize("ahead", [("orders", "rates", "shoppers"), ("shoppers", "rates", "orders")])
-def test_any_stream_may_run_ahead(spark, tmp_path, ahead):
+def test_any_stream_may_run_ahead(spark, few_partitions, tmp_path, ahead):
     tables = dict(zip(("orders", "rates", "shoppers"), _tables(len(ahead[0]) + len(ahead[1]))))
     schemas = {"orders": ORDER_SCHEMA, "rates": RATE_SCHEMA, "shoppers": SHOPPER_SCHEMA}
     path = {name: str(tmp_path / name) for name in (*tables, "changes", "moves")}

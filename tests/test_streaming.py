@@ -15,7 +15,8 @@ from rill.sources.delimited import ACTION_SCHEMA, parse_lines
 from rill.streaming import jobs
 from rill.streaming.changelog import StreamChangelog, read_changes
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.ordered import StreamRollingCount
+from rill.streaming.ordered import StreamRollingCount, in_time_order
+from rill.streaming.state import state_on_disk
 
 NOW = {"availableNow": True}
 
@@ -92,7 +93,7 @@ def test_keyed_table_reads_one_span_and_takes_replays(spark, tmp_path):
     assert all("span=2" in f for f in table.read(spark).inputFiles())
 
 
-def test_as_of_stream_equals_batch(spark, tmp_path):
+def test_as_of_stream_equals_batch(spark, few_partitions, tmp_path):
     def t(minutes):
         return dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minutes)
 
@@ -125,7 +126,7 @@ def test_as_of_stream_equals_batch(spark, tmp_path):
     assert (1, 12, 101, 202) in got and (4, 14, 103, 206) in got and all(r[0] != 3 for r in got)
 
 
-def test_rolling_stream_equals_batch_for_in_order_input(spark, tmp_path):
+def test_rolling_stream_equals_batch_for_in_order_input(spark, few_partitions, tmp_path):
     keys = ["a", "b", None, "a", "a", "B", "a", None, "b", "a"]
     rows = [("f", i + 1, k, 1_000_000 + 20_000 * i) for i, k in enumerate(keys)]
     late = ("late", 1, "a", 1_000_000)
@@ -133,9 +134,17 @@ def test_rolling_stream_equals_batch_for_in_order_input(spark, tmp_path):
     parts = [rows[:4], rows[4:7] + [late], rows[7:], [("end", 1, "end", 10 ** 12)]]
     schema = "file_name string, line_no int, a string, rowtime long"
     order = ["rowtime", "file_name", "line_no"]
-    counts = StreamRollingCount(f"{tmp_path}/out", f"{tmp_path}/state", "a", "rowtime", order, 5_000)
-    for i in (0, 1, 1, 2, 3, 3):  # some batches again, as after a failure
-        counts.write_batch(spark.createDataFrame(parts[i], schema), i)
+    for i, part in enumerate(parts):  # the query stops and restarts between the files
+        counts = StreamRollingCount(f"{tmp_path}/out", f"{tmp_path}/state", "a", "rowtime", order)
+
+        def twice(batch, batch_id):  # as if every batch came again after a failure
+            counts.write_batch(batch, batch_id)
+            counts.write_batch(batch, batch_id)
+
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        with state_on_disk(spark):
+            released = in_time_order([jobs.file_stream(spark, f"{tmp_path}/in", schema)], "rowtime", 1000, "5 seconds")
+            jobs.wait(released.writeStream.foreachBatch(twice).option("checkpointLocation", f"{tmp_path}/ck").trigger(**NOW).start())
     got = sorted((tuple(r)[:5] for r in spark.read.parquet(f"{tmp_path}/out").collect()), key=str)
     want = sorted((tuple(r) for r in rolling_key_count(spark.createDataFrame(rows, schema), "a", order, "rowtime").select(
         "file_name", "line_no", "a", "rowtime", "rolling_count").collect()), key=str)
@@ -202,7 +211,7 @@ def test_location_stream_keeps_every_record_when_calls_never_return(spark, tmp_p
     assert time.monotonic() - started < 120
 
 
-def test_a_repeat_after_a_restart_is_not_emitted(spark, tmp_path):
+def test_a_repeat_after_a_restart_is_not_emitted(spark, few_partitions, tmp_path):
     at = dt.datetime(2026, 3, 2)
     rows = [(1, None, "tea", 2, None, 5, at), (2, 7, None, None, "Euro", 6, at), (2, 7, "", None, "Euro", 6, at)]
     for within in (None, "1 day"):
