@@ -8,13 +8,13 @@ current rules, adds them in one batch, and joins the findings back to every path
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.corpus import documents, stored
 from rill.session import work_dir
 
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 ASSIGN = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 #: What may stand between the pieces of a key: white space, quotes, comment marks and written-out line breaks.
 _BETWEEN = r"(?:\\[nrt]|[\s\"'>#*|,\\])*+"
@@ -27,57 +27,50 @@ PRIVATE_KEY = (
     rf"|(?:{_BETWEEN}[A-Za-z][A-Za-z-]*+: [^\r\n\\]*+)*+"
     rf"(?:{_BETWEEN}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
     rf"(?:{_BETWEEN}[A-Za-z0-9+/]++(?:=|(?=[\s\"',]*+$)|(?=[\x20\t\"',+]*+(?:[\r\n]|\\[nr])))=?)?+)?+")
+#: Possessive repeats and bounded beginnings keep the search linear in long runs of letters.
 #: Kind: pattern, least length, literals of which a lower-cased text with a match has at least one.
 RULES = {
     "assign": (ASSIGN, 12, ("passw", "secret", "token", "api_key", "apikey")),
     "access": (r"AKIA[A-Z0-9]+", 18, ("akia",)),
     "hex": (r"[0-9a-f]{16,}", 16, ()),
     "private_key": (PRIVATE_KEY, 1, ("private key-----",)),
-    "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 1, ("eyj",)),
-    "url_login": (r"[a-z][a-z0-9+]*://[^\s:/@]+:[^\s:/@]+@", 1, ("://",)),
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+", 1, ("eyj",)),
+    "url_login": (r"[a-z][a-z0-9+]{0,30}+://[^\s:/@]++:[^\s:/@]++@", 1, ("://",)),
 }
 #: Kinds whose matches have fixed meaning for callers; the others only add spans.
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """All leftmost, non-overlapping matches of a rule as spans of code points.
-
-    The pieces between the matches and the matches themselves alternate, so their
-    lengths give every position.
-    """
+def _matches(text: Column, kind: str) -> Column:
+    """All leftmost, non-overlapping matches of a rule: their length, and that of the text since the one before."""
     pattern, least, literals = RULES[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
-
-    def located(match: Column, i: Column) -> Column:
-        return F.struct(match.alias("m"), F.char_length(F.element_at(pieces, i + 1)).alias("gap"))
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.char_length(x["m"])
-        value = F.regexp_extract(x["m"], ASSIGN, 2) if kind == "assign" else x["m"]
-        span = F.struct(start.alias("start"), F.lit(list(RULES).index(kind)).alias("rank"),
-                        F.lit(kind).alias("kind"), end.alias("end"))
-        kept = F.when(F.char_length(value) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    empty = F.array().cast(SPANS)
-    spans = F.aggregate(F.transform(found, located), F.struct(F.lit(0).alias("at"), empty.alias("spans")), add,
-                        lambda state: state["spans"])
-    if not literals:
-        return F.when(text.rlike(pattern), spans).otherwise(empty)
-    lowered = F.lower(text)
-    some = F.lit(False)
+
+    def located(match: Column, gap: Column) -> Column:
+        value = F.regexp_extract(match, ASSIGN, 2) if kind == "assign" else match
+        return F.struct(F.lit(list(RULES).index(kind)).alias("rank"), F.lit(kind).alias("kind"), F.char_length(gap).alias("gap"),
+                        F.char_length(match).alias("size"), (F.char_length(value) >= least).alias("counts"))
+
+    # The text splits into one piece more than it has matches, which leaves a null match at the end.
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), located)
+    likely = F.lit(False) if literals else text.rlike(pattern)
     for literal in literals:
-        some = some | F.contains(lowered, F.lit(literal))
-    return F.when(some, spans).otherwise(empty)
+        likely = likely | F.contains(F.lower(text), F.lit(literal))
+    return F.when(likely, found).otherwise(F.array().cast("array<struct<rank:int,kind:string,gap:int,size:int,counts:boolean>>"))
+
 
+def find_secrets(blobs: DataFrame) -> DataFrame:
+    """``blob_id, spans`` for every row of ``blobs`` (``blob_id, text_``), by start and then in the order of ``RULES``.
 
-def find_secrets(text: Column) -> Column:
-    """All findings in a text, by start and then in the order of ``RULES``."""
-    return F.array_sort(F.concat(*(_spans(text, kind) for kind in RULES)))
+    Places are running sums over a text's matches, so a text with very many takes no longer for each.
+    """
+    rows = blobs.select("blob_id", F.posexplode_outer(F.flatten(F.array(*(_matches(F.col("text_"), kind) for kind in RULES)))))
+    rows = rows.select("blob_id", "pos", "col.*")
+    along = Window.partitionBy("blob_id", "rank").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("size")).over(along).cast("int")
+    rows = rows.withColumn("end", end)
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "kind", "end")
+    return rows.groupBy("blob_id").agg(F.sort_array(F.collect_list(F.when(F.col("counts"), span))).cast(SPANS).alias("spans"))
 
 
 def scan(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,7 +92,7 @@ def scan(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text")
     unseen = paths.groupBy("blob_id").agg(F.min(key).alias("first_")).join(done, "blob_id", "left_anti")
     texts = blobs.join(unseen.withColumnRenamed("blob_id", "blob_"), (F.col("blob_id") == F.col("blob_"))
                        & F.col(key).eqNullSafe(F.col("first_")), "left_semi")
-    texts.select("blob_id", F.lit(RULE_VERSION).alias("rule_version"), find_secrets(F.col("text_")).alias("spans")) \
+    find_secrets(texts.select("blob_id", "text_")).select("blob_id", F.lit(RULE_VERSION).alias("rule_version"), "spans") \
         .write.mode("append").parquet(ledger)
     found = spark.read.schema(fields).parquet(ledger).filter(
         (F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0)).dropDuplicates(["blob_id"])
@@ -125,19 +118,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs``, all columns in place, with every finding replaced by ``mark``; a null text stays null."""
-    found = scan(docs, ledger, key, text).filter(F.size("spans") > 0).groupBy("blob_id").agg(
-        F.first("spans").alias("spans_"))
-    body = F.col(text)
-
-    def add(state: Column, span: Column) -> Column:
-        # A finding that begins inside an earlier one only moves the end on.
-        clean = F.when(span["start"] >= state["at"], F.concat(
-            state["made"], body.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))).otherwise(state["made"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), clean.alias("made"))
-
-    cleaned = F.aggregate("spans_", F.struct(F.lit(0).alias("at"), F.lit("").alias("made")), add, lambda s: F.concat(
-        s["made"], body.substr(s["at"] + 1, F.char_length(body))))
-    joined = docs.withColumn("blob_", F.unhex(F.sha2(text, 256))).join(
-        found.withColumnRenamed("blob_id", "blob_"), "blob_", "left")
-    return joined.select(*(F.when(F.col("spans_").isNull(), body).otherwise(cleaned).alias(text) if c == text
-                           else F.col(c) for c in docs.columns))
+    found = scan(docs, ledger, key, text).filter(F.size("spans") > 0).groupBy("blob_id").agg(F.first("spans").alias("spans"))
+    before = Window.partitionBy("blob_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    rows = found.select("blob_id", F.posexplode("spans")).select("blob_id", "pos", "col.start", "col.end")
+    rows = rows.withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))  # a finding may begin inside an earlier one
+    spans = rows.groupBy("blob_id").agg(F.sort_array(F.collect_list(F.struct("pos", "start", "end", "done"))).alias("spans"),
+                                        F.max("end").alias("last"))
+
+    def part(wide: Column, start: Column, size: Column) -> Column:
+        return F.decode(F.substr(wide, 4 * start + 1, 4 * size), "UTF-32")
+
+    def cleaned(wide: Column) -> Column:
+        """The text from its form with four bytes for each character, where every place is found at once."""
+        kept = F.transform("spans", lambda s: F.when(s["start"] >= s["done"], F.concat(
+            part(wide, s["done"], s["start"] - s["done"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), part(wide, F.col("last"), F.octet_length(wide)))
+
+    body = F.when(F.col("spans").isNull(), F.col("body")).otherwise(
+        F.transform(F.array(F.encode("body", "UTF-32")), cleaned)[0])
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("body"),
+                         F.unhex(F.sha2(text, 256)).alias("blob_id")).join(spans, "blob_id", "left")
+    return joined.select(*(body.alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns))

@@ -1,6 +1,7 @@
 import random
 import re
 import string
+import time
 
 from rill.llm.secrets import document_secrets, redact, scan
 
@@ -35,6 +36,19 @@ def test_redacted_texts(make_docs, tmp_path):
     assert texts[5] == "\U0001f600é [secret]' [secret]'" and KEY not in texts[1]
 
 
+def test_long_texts_take_seconds(make_docs, tmp_path):
+    # All made up: texts of a megabyte that are full of findings, or nearly match for long.
+    texts = ["0123456789abcdef " * 60_000, "z" * 500_000 + "://" + "z" * 500_000, "eyJ" * 350_000, "a://b" * 200_000, "password " * 110_000]
+    docs = make_docs([(i, t, "en", "a") for i, t in enumerate(texts)])
+    begun = time.monotonic()
+    found = {r["doc_id"]: r["spans"] for r in scan(docs, str(tmp_path / "ledger")).collect()}
+    assert [len(found[i]) for i in range(5)] == [60_000, 0, 0, 0, 0]
+    assert tuple(found[0][-1]) == (17 * 59_999, 2, "hex", 17 * 59_999 + 16)
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, str(tmp_path / "ledger")).collect()}
+    assert clean[0] == "[secret] " * 60_000 and clean[1] == texts[1]
+    assert time.monotonic() - begun < 60
+
+
 def test_stored_documents(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert document_secrets(spark, str(tmp_path)).filter("spans = ''").count() == 7
