@@ -1,157 +1,125 @@
 """Quality rules: repetition measures and a perplexity band for every language.
 
-Texts are read as sequences of 32 character classes (letters, any capital, digit,
-space, line break, sign, non-ASCII byte).  Spark counts all runs of four classes
-over the whole corpus; there are at most 32**4, so the model has a fixed upper
-size however large the corpus is.  Modified Kneser-Ney smoothing turns the counts
-into probabilities, which are kept as an array sorted by n-gram code.
-
-A document fails when it is short or mostly repeated, or when its log perplexity
-lies outside the band that its language's documents set.
+Perplexity comes from a language model of the whole corpus: runs of six bytes, counted by
+Spark and smoothed with modified Kneser-Ney.  The model is a table that grows with the
+corpus and is never in one place.  Texts are dealt into blocks; every block lists its
+different runs once, gets their probabilities by a join, and keeps them as an array sorted
+by the run's code, in which the texts of the block look up all their bytes.
+
+A document fails when it is short or mostly repeated, or when its log perplexity lies
+outside the band that its language's documents set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rill.llm.corpus import WHITE_SPACE, documents, utf8
+from rill.llm.corpus import WHITE_SPACE, documents, map_texts, stored, utf8
 
-CLASSES, ORDER = 32, 4
+#: Bytes in a run; its code is the bytes as one integer, so at most 7.
+ORDER = 6
 SYMBOLS = b"#*$%&|<>"
-#: Bytes handled at a time, which bounds the arrays that scoring needs.
-BLOCK = 1 << 20
-#: Width of a language's band: distance from the median in interquartile ranges, and in log units at least.
+#: Text bytes in one block, about, and bytes of a text looked up at a time.
+BLOCK_BYTES, SPAN = 48 << 20, 1 << 20
+#: Upper limit of a language's band: distance from the median in interquartile ranges, and in log units at least.
 BAND_RANGES, BAND_LEAST = 4.0, 0.05
+#: Lower limit, as a share of the median.  Copies of a text make it easier to predict, but not as easy as this.
+BAND_LOW = 0.1
 
 
-def _class_table() -> np.ndarray:
-    table = np.full(256, 30, np.uint8)  # signs
-    table[ord("a"):ord("z") + 1] = np.arange(26)
-    table[ord("A"):ord("Z") + 1] = 26
-    table[ord("0"):ord("9") + 1] = 27
-    table[ord(" ")] = 28
-    table[:32] = 29  # line breaks and control characters
-    table[128:] = 31
-    return table
-
-
-_TABLE = _class_table()
-
-
-def _codes(data: bytes) -> np.ndarray:
-    """The code of the n-gram that starts at each byte of ``data``."""
-    classes = _TABLE[np.frombuffer(data, np.uint8)].astype(np.int32)
-    size = max(0, len(classes) - ORDER + 1)
-    codes = np.zeros(size, np.int32)
+def codes(data: bytes) -> np.ndarray:
+    """The code of the run that starts at each byte of ``data``."""
+    values = np.frombuffer(data, np.uint8).astype(np.int64)
+    size = max(0, len(values) - ORDER + 1)
+    found = np.zeros(size, np.int64)
     for i in range(ORDER):
-        codes = codes * CLASSES + classes[i:i + size]
-    return codes
+        found = (found << 8) | values[i:i + size]
+    return found
 
 
-def _blocks(data: bytes) -> Iterator[np.ndarray]:
-    for start in range(0, len(data), BLOCK):
-        yield _codes(data[start:start + BLOCK + ORDER - 1])
+def _spans(data: bytes) -> list[np.ndarray]:
+    return [codes(data[start:start + SPAN + ORDER - 1]) for start in range(0, len(data), SPAN)]
 
 
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``gram, n`` over all texts; every task sums its own texts before the shuffle."""
+def _blocks(docs: DataFrame, key: str, text: str, lang: str) -> DataFrame:
+    """``key`` (id, language and hash of the text), ``block`` and the compressed text of every row."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    body = F.xxhash64(text)
+    rows = docs.select(F.struct(F.struct(F.col(key).alias("id"), F.col(lang).cast("string").alias("lang"), body.alias("text")).alias(
+        "key"), F.pmod(F.xxhash64(key, text), F.lit(size // BLOCK_BYTES + 1)).alias("block")).alias("place"), F.col(text).alias("body"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES ** ORDER, np.int64)
-        for batch in batches:
-            # Joined by a run of line breaks as long as the context, texts do not mix.
-            joined = (b"\n" * ORDER).join(utf8(batch.column(0)))
-            for codes in _blocks(joined):
-                counts += np.bincount(codes, minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
+    def pack(texts: pa.Array) -> dict[str, object]:
+        data = utf8(texts)
+        return {"size": pa.array(map(len, data), pa.int64()),
+                "packed": pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary())}
 
-    return docs.select(text).mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return map_texts(rows, "place", "body", "size bigint, packed binary", pack).select("place.*", "size", "packed")
 
 
-def kneser_ney(counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """The smoothed model of counts of shape ``(classes,) * order``, from order one upwards.
-
-    Each order has four arrays: the codes seen, ascending, with their log
-    probabilities, and the contexts seen, ascending, with their log back-off
-    weights.  Lower orders use continuation counts (how many classes come before),
-    with the three discounts of modified Kneser-Ney smoothing at each order.
-    """
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    lower, model = np.full(counts.shape[-1], 1.0 / counts.shape[-1]), []
-    for level in reversed(levels):
-        n = [max(1, int((level == k).sum())) for k in range(1, 5)]
-        share = n[0] / (n[0] + 2 * n[1])
-        cuts = [min(k, max(0.01, k - (k + 1) * share * n[k] / n[k - 1])) for k in range(1, 4)]
-        discount = np.select([level == 0, level == 1, level == 2], [0.0, *cuts[:2]], cuts[2])
-        total = level.sum(axis=-1, keepdims=True)
-        backoff = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = (level - discount) / np.maximum(total, 1) + backoff * lower
-        seen, contexts = np.flatnonzero(level), np.flatnonzero(total)
-        model.append((seen, np.log(lower.ravel()[seen]), contexts, np.log(backoff.ravel()[contexts])))
-    return model
+def _texts(block: pa.Table) -> list[bytes]:
+    return [pa.decompress(p.as_buffer(), n.as_py(), "zstd", asbytes=True) if n.as_py() else b""
+            for p, n in zip(block["packed"], block["size"], strict=True)]
 
 
-@dataclass(frozen=True)
-class PerplexityModel:
-    """Sorted arrays for each order (see :func:`kneser_ney`) and ``{language: (low, high)}``."""
+def count_runs(blocks: DataFrame) -> DataFrame:
+    """``block, run, n``: how often each run of bytes occurs in the texts of each block."""
 
-    levels: list[tuple[np.ndarray, ...]]
-    bands: dict[str | None, tuple[float, float]]
+    def count(block: pa.Table) -> pa.Table:
+        found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        waiting: list[np.ndarray] = []
 
-    def scores(self) -> np.ndarray:
-        """Log probability by n-gram code, resolved once for every possible code."""
-        table = np.array([-np.log(CLASSES)])
-        for seen, log_probs, contexts, weights in self.levels:
-            codes = np.arange(len(table) * CLASSES)
-            backoff = np.zeros(len(table))
-            backoff[contexts] = weights
-            table = backoff[codes // CLASSES] + table[codes % len(table)]
-            table[seen] = log_probs
-        return table
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            runs, n = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (found[:0], counts[:0])
+            both, place = np.unique(np.concatenate((found, runs)), return_inverse=True)
+            return both, np.bincount(place, np.concatenate((counts, n)), len(both)).astype(np.int64)
 
+        for data in _texts(block):
+            for span in _spans(data):
+                waiting.append(span)
+                if sum(map(len, waiting[-64:])) > 4 * SPAN or len(waiting) > 4_000:
+                    found, counts = merge()
+                    waiting.clear()
+        found, counts = merge()
+        return pa.table({"block": pa.array(np.full(len(found), block["block"][0].as_py())), "run": found, "n": counts})
 
-def log_perplexity(data: bytes, scores: np.ndarray) -> float:
-    """Mean surprise per byte; 0 for texts shorter than one n-gram."""
-    size = len(data) - ORDER + 1
-    return float(-sum(scores[codes].sum() for codes in _blocks(data)) / size) if size > 0 else 0.0
+    return blocks.select("block", "size", "packed").groupBy("block").applyInArrow(count, "block bigint, run bigint, n bigint")
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> PerplexityModel:
-    """Count, smooth, then set each language's band from the perplexities of all its documents.
+def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``run, p``: the smoothed probability of the last byte of each run of ``counts`` (``run, n``) after the others.
 
-    Documents without a language form a group of their own.  The counts that
-    reach the driver are at most 32**4 rows, the bands one row per language.
+    Shorter runs count by how many different bytes come before them.  A text is in the
+    corpus that judges it, so what occurs only once is no evidence: the first discount is
+    1, which leaves such a run to the shorter ones.  The other two are the usual estimates.
     """
-    rows = count_ngrams(docs, text).toPandas()
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    counts[rows["gram"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    model = PerplexityModel(kneser_ney(counts.reshape((CLASSES,) * ORDER)), {})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = shared.value.scores()
-        for batch in batches:
-            values = [log_perplexity(data, scores) for data in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64())], names=["lang", "value"])
-
-    scored = docs.select(F.col(lang).cast("string").alias("lang"), text).mapInArrow(run, "lang string, value double")
-    bands = {}
-    for row in scored.filter("value > 0").groupBy("lang").agg(
-            F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("q")).collect():
-        low, middle, high = row["q"]
-        reach = max(BAND_LEAST, BAND_RANGES * (high - low))
-        bands[row["lang"]] = (middle - reach, middle + reach)
-    return PerplexityModel(model.levels, bands)
+    levels = [stored(counts, "run-counts")]
+    for length in range(order - 1, 0, -1):
+        shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * length) - 1))
+        levels.append(stored(levels[-1].groupBy(shorter.alias("run")).agg(F.count("*").alias("n")), "run-counts"))
+    rare = reduce(DataFrame.union, [level.where("n <= 4").groupBy("n").count().select(F.lit(i), "n", "count")
+                                    for i, level in enumerate(levels)]).collect()  # four numbers a level
+    model = None
+    for i in reversed(range(order)):
+        n = {k: max(1, sum(row[2] for row in rare if row[:2] == (i, k))) for k in range(1, 5)}
+        share = n[1] / (n[1] + 2 * n[2])
+        two, more = (min(k, max(0.01, k - (k + 1) * share * n[k + 1] / n[k])) for k in (2, 3))
+        cut = F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, two).otherwise(more)
+        context = Window.partitionBy(F.shiftright("run", 8))  # at most 256 rows
+        level = levels[i].select("run", ((F.col("n") - cut) / F.sum("n").over(context)).alias("own"),
+                                 (F.sum(cut).over(context) / F.sum("n").over(context)).alias("rest"))
+        if model is None:
+            model = level.select("run", (F.col("own") + F.col("rest") / 256).alias("p"))
+        else:
+            shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * (order - 1 - i)) - 1))
+            model = level.withColumn("shorter", shorter).join(
+                model.select(F.col("run").alias("shorter"), F.col("p").alias("lower")), "shorter").select(
+                "run", (F.col("own") + F.col("rest") * F.col("lower")).alias("p"))
+    return model
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -185,57 +153,61 @@ def measure(data: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-          "base_failed boolean, kept boolean, log_perplexity double")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def assess(docs: DataFrame, model: PerplexityModel, key: str = "doc_id", text: str = "text",
-           lang: str = "lang") -> DataFrame:
-    """``key``, the measures and the verdict ``kept`` for every row of ``docs``.
+def score(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """``key`` (``id, lang, text`` with the text's hash), the measures and ``log_perplexity`` of every row.
 
-    A null text counts as empty and fails.  A language that the model has no band
-    for is judged by the measures alone.  Repeated rows are judged one by one.
+    Log perplexity is the mean surprise for each byte under the model of all ``docs``; it is
+    0 for a text shorter than one run.  A null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[key].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, bands = shared.value.scores(), shared.value.bands
-        for batch in batches:
-            if batch.num_rows:
-                rows = [_judge(data, language, scores, bands)
-                        for data, language in zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows, strict=True))],
-                                                 names=[key, *(c.split()[0] for c in SCHEMA.split(", "))])
-
-    return docs.select(key, text, F.col(lang).cast("string").alias(f"{lang}_")).mapInArrow(
-        run, f"`{key}` {kind}, {SCHEMA}")
-
-
-def _judge(data: bytes, language: str | None, scores: np.ndarray,
-           bands: dict[str | None, tuple[float, float]]) -> tuple:
-    counts = measure(data)
-    failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
-    value = log_perplexity(data, scores)
-    low, high = bands.get(language, (-np.inf, np.inf))
-    return (*counts, failed, not failed and low <= value <= high, value)
-
-
-def keep_good(docs: DataFrame, model: PerplexityModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    blocks = _blocks(docs, key, text, lang)
+    runs = stored(count_runs(blocks), "block-runs")
+    model = kneser_ney(runs.groupBy("run").agg(F.sum("n").alias("n")))
+    answers = runs.select("block", "run").join(model, "run").select("block", "run", (-F.log("p")).cast("float").alias("surprise"))
+    kind = blocks.schema["key"].dataType.simpleString()
+
+    def judge(block: pa.Table, known: pa.Table) -> pa.Table:
+        if not block.num_rows:
+            return pa.table({})
+        order = np.argsort(known["run"].to_numpy())
+        run, surprise = known["run"].to_numpy()[order], known["surprise"].to_numpy()[order].astype(np.float64)
+        rows = []
+        for data in _texts(block):
+            total = sum(surprise[np.searchsorted(run, span)].sum() for span in _spans(data) if len(span))
+            rows.append((*measure(data), float(total / max(1, len(data) - ORDER + 1))))
+        return pa.table([block["key"], *map(pa.array, zip(*rows, strict=True))], names=["key", *MEASURES, "log_perplexity"])
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        judge, f"key {kind}, {', '.join(f'{m} bigint' for m in MEASURES)}, log_perplexity double")
+
+
+def assess(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of :func:`score` with ``base_failed`` and the verdict ``kept``.
+
+    A language's band lies around the median of its documents that the measures let pass;
+    documents without a language form a group of their own.  Repeated rows are judged one by one.
+    """
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    scored = stored(score(docs, key, text, lang).withColumn("base_failed", failed), "quality-scores")
+    group = F.struct("key.lang").alias("group")
+    bands = scored.where("not base_failed").groupBy(group).agg(
+        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
+    reach = F.greatest(F.lit(BAND_LEAST), BAND_RANGES * (F.col("q")[2] - F.col("q")[0]))
+    inside: Column = F.col("log_perplexity").between(BAND_LOW * F.col("q")[1], F.col("q")[1] + reach)
+    return scored.withColumn("group", group).join(bands, "group", "left").select(
+        *scored.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
+
+
+def keep_good(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that pass the rules."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("boolean")
-    def passes(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        scores, bands = shared.value.scores(), shared.value.bands
-        for texts, languages in batches:
-            yield pd.Series([_judge((t or "").encode(), g, scores, bands)[6]
-                             for t, g in zip(texts, languages, strict=True)], dtype=bool)
-
-    return docs.filter(passes(F.col(text), F.col(lang).cast("string")))
+    good = assess(docs, key, text, lang).where("kept").select("key").distinct()
+    own = F.struct(F.col(key).alias("id"), F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("text"))
+    return docs.select(own.alias("key"), F.struct(*docs.columns).alias("row")).join(good, "key", "left_semi").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every stored document, with a model of the same documents."""
-    docs = documents(spark, folder, "doc_id", "text", "lang")
-    return assess(docs, fit(docs))
+    return assess(documents(spark, folder, "doc_id", "text", "lang")).select(
+        F.col("key.id").alias("doc_id"), *MEASURES, "base_failed", "kept", "log_perplexity")
