@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rill.session import work_dir
 from rill.sources.tables import load
@@ -34,6 +35,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, order: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the smallest values of the hash column ``order``.
+
+    A count gives the hash below which about so many rows lie.  Only those are sorted, so
+    what tasks pass on does not grow with the table or its partitions.
+    """
+    share = min(1.0, (most + 5 * most ** 0.5) / max(1, rows.count()))
+    low = rows.where(F.col(order) <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    return low.orderBy(order, *(c for c in rows.columns if c != order)).limit(most)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer vocabulary; ``folder`` defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

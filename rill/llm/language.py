@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.corpus import documents, map_texts
+from rill.llm.corpus import documents, hashed_sample, map_texts
 
 WINDOW, EMBEDDED, FILTERS, WIDTHS = 128, 8, 12, (2, 3, 4)
-#: Labelled texts used for training at most, one window of each, and passes over them.
-SAMPLE_ROWS, EPOCHS = 6_000, 6
+#: Labelled texts used for training at most, and passes over their windows.
+SAMPLE_ROWS, EPOCHS = 1_500, 2
 #: Windows scored at a time, so that their arrays stay in the processor's cache.
 BATCH = 64
 UNKNOWN = "und"
@@ -94,12 +94,13 @@ class ByteNetwork:
 
 
 def train(texts: list[bytes], labels: list[str], epochs: int = EPOCHS, seed: int = 7) -> ByteNetwork:
-    """Fit a network to windows and their languages with Adam; equal input gives an equal network."""
+    """Fit a network to all windows of texts and their languages with Adam; equal input gives an equal network."""
     network = ByteNetwork.new(sorted(set(labels)) or [UNKNOWN], seed)
     if not texts:
         return network
-    windows = cut(texts)[0] if all(len(t) <= WINDOW for t in texts) else cut([t[:WINDOW] for t in texts])[0]
-    truth = np.array([network.labels.index(label) for label in labels])
+    windows, firsts = cut(texts)
+    counts = np.diff(np.append(firsts, len(windows)))
+    truth = np.repeat([network.labels.index(label) for label in labels], counts)
     rng, step = np.random.default_rng(seed), 0
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in network.parameters()]
     for _ in range(epochs):
@@ -123,16 +124,15 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
         sample_rows: int = SAMPLE_ROWS) -> ByteNetwork:
-    """Train on at most ``sample_rows`` labelled rows, chosen by a hash of their key.
+    """Train on every window of at most ``sample_rows`` labelled texts, chosen by a hash of key and text.
 
-    Each row gives one window at a place that the same hash chooses.
+    Rows without a language, or without a text, teach nothing; without any row to learn
+    from, every text is ``und``.
     """
-    chosen = F.xxhash64(key)
-    start = F.pmod(chosen, F.greatest(F.lit(1), F.char_length(text) - WINDOW)).cast("int") + 1
     rows = docs.filter(F.col(lang).isNotNull() & (F.char_length(text) > 0)).select(
-        chosen.alias("order"), F.col(lang).alias("label"), F.col(text).substr(start, F.lit(WINDOW)).alias("part")).orderBy(
-        "order", "label", "part").limit(sample_rows).collect()
-    return train([row["part"].encode()[:WINDOW] for row in rows], [row["label"] for row in rows])
+        F.xxhash64(key, text).alias("order"), F.col(lang).alias("label"), F.col(text).alias("body"))
+    chosen = hashed_sample(rows, "order", sample_rows).collect()
+    return train([row["body"].encode() for row in chosen], [row["label"] for row in chosen])
 
 
 def identify(docs: DataFrame, network: ByteNetwork, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.corpus import documents, map_texts
+from rill.llm.corpus import documents, hashed_sample, map_texts
 from rill.llm.language import held_out
 from rill.sources.tables import load
 
@@ -150,9 +150,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     At most ``sample_rows`` labelled rows are used, chosen by a hash of their id;
     rows without a label or text teach nothing.
     """
-    chosen = labels.filter("toxic is not null and doc_id is not null").select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("order")).orderBy(
-        "order", "toxic").limit(sample_rows)
+    chosen = hashed_sample(labels.filter("toxic is not null and doc_id is not null").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("order")), "order", sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     entries = learn_entries(sample.filter("pmod(order, 4) > 0"))
     drawn = sample.filter("pmod(order, 4) = 0").select("toxic", "text")
