@@ -3,8 +3,8 @@
 Perplexity comes from a language model of the whole corpus: runs of six bytes, counted by
 Spark and smoothed with modified Kneser-Ney.  The model is a table that grows with the
 corpus and is never in one place.  Texts are dealt into blocks; every block lists its
-different runs once, gets their probabilities by a join, and keeps them as an array sorted
-by the run's code, in which the texts of the block look up all their bytes.
+different runs once, gets their probabilities by a join, and keeps them in arrays in the
+order of the runs' hashes, where the texts of the block look up all their bytes.
 
 A document fails when it is short or mostly repeated, or when its log perplexity lies
 outside the band that its language's documents set.
@@ -12,6 +12,7 @@ outside the band that its language's documents set.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -24,8 +25,8 @@ from rill.llm.corpus import WHITE_SPACE, documents, map_texts, stored, utf8
 #: Bytes in a run; its code is the bytes as one integer, so at most 7.
 ORDER = 6
 SYMBOLS = b"#*$%&|<>"
-#: Text bytes in one block, about, and bytes of a text looked up at a time.
-BLOCK_BYTES, SPAN = 48 << 20, 1 << 20
+#: Text bytes in one block, about; bytes of a text looked up at a time; and runs counted at a time.
+BLOCK_BYTES, SPAN, CHUNK = 48 << 20, 1 << 20, 4 << 20
 #: Upper limit of a language's band: distance from the median in interquartile ranges, and in log units at least.
 BAND_RANGES, BAND_LEAST = 4.0, 0.05
 #: Lower limit, as a share of the median.  Copies of a text make it easier to predict, but not as easy as this.
@@ -61,43 +62,78 @@ def _blocks(docs: DataFrame, key: str, text: str, lang: str) -> DataFrame:
     return map_texts(rows, "place", "body", "size bigint, packed binary", pack).select("place.*", "size", "packed")
 
 
-def _texts(block: pa.Table) -> list[bytes]:
-    return [pa.decompress(p.as_buffer(), n.as_py(), "zstd", asbytes=True) if n.as_py() else b""
-            for p, n in zip(block["packed"], block["size"], strict=True)]
+def _texts(block: pa.Table) -> Iterator[bytes]:
+    for packed, size in zip(block["packed"], block["size"], strict=True):
+        yield pa.decompress(packed.as_buffer(), size.as_py(), "zstd", asbytes=True) if size.as_py() else b""
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs in ascending order and their counts, from several such lists."""
+    runs, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(runs, kind="stable")
+    runs, counts = runs[order], counts[order]
+    starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+    return runs[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
 def count_runs(blocks: DataFrame) -> DataFrame:
     """``block, run, n``: how often each run of bytes occurs in the texts of each block."""
 
     def count(block: pa.Table) -> pa.Table:
-        found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
-
-        def merge() -> tuple[np.ndarray, np.ndarray]:
-            runs, n = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (found[:0], counts[:0])
-            both, place = np.unique(np.concatenate((found, runs)), return_inverse=True)
-            return both, np.bincount(place, np.concatenate((counts, n)), len(both)).astype(np.int64)
-
+        waiting, size = [np.zeros(0, np.int64)], 0
+        parts = []
         for data in _texts(block):
             for span in _spans(data):
                 waiting.append(span)
-                if sum(map(len, waiting[-64:])) > 4 * SPAN or len(waiting) > 4_000:
-                    found, counts = merge()
-                    waiting.clear()
-        found, counts = merge()
-        return pa.table({"block": pa.array(np.full(len(found), block["block"][0].as_py())), "run": found, "n": counts})
+                size += len(span)
+                if size >= CHUNK:
+                    parts.append(np.unique(np.concatenate(waiting), return_counts=True))
+                    waiting, size = [], 0
+        if waiting:
+            parts.append(np.unique(np.concatenate(waiting), return_counts=True))
+        runs, counts = _added(parts)
+        return pa.table({"block": pa.array(np.full(len(runs), block["block"][0].as_py())), "run": runs, "n": counts})
 
     return blocks.select("block", "size", "packed").groupBy("block").applyInArrow(count, "block bigint, run bigint, n bigint")
 
 
+class HashArrays:
+    """Values of distinct runs in arrays ordered by hash; a run whose place is taken has the next free one."""
+
+    def __init__(self, runs: np.ndarray, values: np.ndarray) -> None:
+        self.bits = max(4, int(2 * len(runs)).bit_length())
+        room = (1 << self.bits) + len(runs) + 1
+        self.runs, self.values = np.full(room, -1, np.int64), np.zeros(room, np.float32)
+        place = self._hash(runs)
+        while len(runs):
+            free = self.runs[place] == -1
+            self.runs[place[free]] = runs[free]  # of several runs for one place, the last stays
+            placed = self.runs[place] == runs
+            self.values[place[placed]] = values[placed]
+            runs, values, place = runs[~placed], values[~placed], place[~placed] + 1
+
+    def _hash(self, runs: np.ndarray) -> np.ndarray:
+        return ((runs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def total(self, runs: np.ndarray) -> float:
+        """Sum of the values of ``runs``, all of which must be there."""
+        place = self._hash(runs)
+        wrong = np.flatnonzero(self.runs[place] != runs)
+        while len(wrong):
+            place[wrong] += 1
+            wrong = wrong[self.runs[place[wrong]] != runs[wrong]]
+        return float(self.values[place].sum(dtype=np.float64))
+
+
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``run, p``: the smoothed probability of the last byte of each run of ``counts`` (``run, n``) after the others.
+    """``run, p``: the smoothed probability of the last byte of each run of ``counts`` after the others.
 
-    Shorter runs count by how many different bytes come before them.  A text is in the
-    corpus that judges it, so what occurs only once is no evidence: the first discount is
-    1, which leaves such a run to the shorter ones.  The other two are the usual estimates.
+    ``counts`` is a stored table with ``run`` and ``n``.  Shorter runs count by how many
+    different bytes come before them.  A text is in the corpus that judges it, so what occurs
+    only once is no evidence: the first discount is 1, which leaves such a run to the shorter
+    ones.  The other two are the usual estimates.
     """
-    levels = [stored(counts, "run-counts")]
+    levels = [counts.select("run", "n")]
     for length in range(order - 1, 0, -1):
         shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * length) - 1))
         levels.append(stored(levels[-1].groupBy(shorter.alias("run")).agg(F.count("*").alias("n")), "run-counts"))
@@ -163,19 +199,18 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     0 for a text shorter than one run.  A null text counts as empty.
     """
     blocks = _blocks(docs, key, text, lang)
-    runs = stored(count_runs(blocks), "block-runs")
-    model = kneser_ney(runs.groupBy("run").agg(F.sum("n").alias("n")))
-    answers = runs.select("block", "run").join(model, "run").select("block", "run", (-F.log("p")).cast("float").alias("surprise"))
+    runs = stored(count_runs(blocks).groupBy("run").agg(
+        F.sum("n").alias("n"), F.collect_list(F.col("block").cast("int")).alias("blocks")), "run-counts")
+    answers = runs.select("run", "blocks").join(kneser_ney(runs), "run").select(
+        F.explode(F.col("blocks").cast("array<bigint>")).alias("block"), "run", (-F.log("p")).cast("float").alias("surprise"))
     kind = blocks.schema["key"].dataType.simpleString()
 
     def judge(block: pa.Table, known: pa.Table) -> pa.Table:
         if not block.num_rows:
             return pa.table({})
-        order = np.argsort(known["run"].to_numpy())
-        run, surprise = known["run"].to_numpy()[order], known["surprise"].to_numpy()[order].astype(np.float64)
-        rows = []
+        surprise, rows = HashArrays(known["run"].to_numpy(), known["surprise"].to_numpy()), []
         for data in _texts(block):
-            total = sum(surprise[np.searchsorted(run, span)].sum() for span in _spans(data) if len(span))
+            total = sum(map(surprise.total, _spans(data)))
             rows.append((*measure(data), float(total / max(1, len(data) - ORDER + 1))))
         return pa.table([block["key"], *map(pa.array, zip(*rows, strict=True))], names=["key", *MEASURES, "log_perplexity"])
 
