@@ -55,9 +55,9 @@ def _blocks(docs: DataFrame, key: str, text: str, lang: str) -> DataFrame:
         "key"), F.pmod(F.xxhash64(key, text), F.lit(size // BLOCK_BYTES + 1)).alias("block")).alias("place"), F.col(text).alias("body"))
 
     def pack(texts: pa.Array) -> dict[str, object]:
-        data = utf8(texts)
+        data, zstd = utf8(texts), pa.Codec("zstd", compression_level=6)
         return {"size": pa.array(map(len, data), pa.int64()),
-                "packed": pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary())}
+                "packed": pa.array([zstd.compress(d, asbytes=True) for d in data], pa.binary())}
 
     return map_texts(rows, "place", "body", "size bigint, packed binary", pack).select("place.*", "size", "packed")
 
