@@ -12,26 +12,24 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rill.plans import actions, cards, envelopes, locations, orders, pages, rates, rosters
 
 _MODULES = (actions, cards, envelopes, locations, orders, pages, rates, rosters)
-_HELPERS = {"action_lines", "tolerant_actions", "orders", "shoppers", "rates", "page_hits", "location_log",
-            "envelopes", "rosters", "valid_rosters", "students", "scores", "hourly_billing", "hourly_spend",
-            "daily_views", "decode_records", "split_location", "coordinates", "ask_service",
-            "enrich_with_replies", "province_daily", "latest_positions", "unwrap", "first_deliveries", "resource_properties", "order_projection",
-            "convert_orders", "province_of_reply", "load", "work_dir", "write_csv", "read_csv"}
+#: Functions of the same form that only read a table.
+_TABLES = {"action_lines", "envelopes", "location_log", "orders", "page_hits", "rates", "rosters", "shoppers"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every named job of ``rill.plans`` by name."""
+    """Every named job of ``rill.plans`` by name: the functions of a session and a folder."""
     found = {}
     for mod in _MODULES:
         for name, fn in vars(mod).items():
-            if (callable(fn) and not name.startswith("_") and name not in _HELPERS
-                    and getattr(fn, "__module__", "") == mod.__name__):
+            if (isfunction(fn) and fn.__module__ == mod.__name__ and not name.startswith("_") and name not in _TABLES
+                    and list(signature(fn).parameters)[:2] == ["spark", "folder"]):
                 found[name] = fn
     return found
 
