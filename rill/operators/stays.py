@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def unbroken_runs(rows: DataFrame, key: str, value: str, time: str, ties: Sequence[str], bucket: Column) -> DataFrame:
     """One row for each longest run of equal ``value`` in a key's rows, ordered by ``time`` and ``ties``.
 
-    Returns ``key, run_no`` (from 1)``, value, begins, ends, rows``.  ``bucket`` must not
+    Returns ``key, run_no, value, begins, ends, rows``, with ``run_no`` from 1.  ``bucket`` must not
     decrease along ``time``.  Nulls are a key and a value like any other.
     """
     base = rows.select(F.struct(key).alias("k"), bucket.alias("slice"), F.struct(value).alias("v"), F.col(time).alias("t"), *(
