@@ -1,6 +1,6 @@
 """Stream operators that need their rows in event-time order: rolling counts and as-of joins.
 
-Rows wait in Spark's state store until the watermark has passed them.  Each micro-batch
+Rows wait in Spark's state store until the watermark has reached them.  Each micro-batch
 then hands the released rows to the batch operator, together with what earlier batches
 left behind: a count or the last version for each key.  A busy key is split over tasks
 as in the batch operator, and a result is final once published.
@@ -10,71 +10,35 @@ Results are stored under the batch id, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rill.operators.rolling import rolling_key_count
 from rill.operators.temporal import as_of_join
 from rill.streaming.keyed import KeyedTable
-from rill.streaming.state import pack, unpack
-
-#: Tasks over which the waiting rows are spread.
-SALTS = 16
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-class WaitingRows(StatefulProcessor):
-    """Holds rows in one piece for each micro-batch and releases those older than the watermark."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pieces = handle.getMapState("pieces", "first bigint, last bigint", "rows binary")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        self._keep(pd.concat(rows))
-        return iter(())
-
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        for piece in [p for p in self.pieces.keys() if p[0] < passed]:
-            rows = unpack(self.pieces.getValue(piece)[0])
-            self.pieces.removeKey(piece)
-            self._keep(rows[rows["at"] >= passed])
-            yield rows.loc[rows["at"] < passed, ["row"]]
-
-    def _keep(self, rows: pd.DataFrame) -> None:
-        if len(rows):
-            piece = int(rows["at"].min()), int(rows["at"].max())
-            if self.pieces.containsKey(piece):
-                rows = pd.concat([rows, unpack(self.pieces.getValue(piece)[0])])
-            self.pieces.updateValue(piece, (pack(rows[["at", "row"]]),))
-            self.handle.registerTimer(piece[0] // 1000 + 1)  # when the watermark lies behind the first row
-
-    def close(self) -> None:
-        """Nothing to close: the state store belongs to Spark."""
 
 
 def in_time_order(streams: Sequence[DataFrame], time: str, unit_us: int, delay: str) -> DataFrame:
-    """The rows of all streams, each in the first micro-batch whose watermark has passed it.
+    """The rows of all streams, each in the first micro-batch whose watermark has reached it.
+
+    The streams have equal columns, of types that can be grouped; ``time`` is a BIGINT in
+    units of ``unit_us`` microseconds.  The watermark stays ``delay`` behind the slowest
+    stream.  Rows without a time, or not after the watermark when they arrive, are dropped.
+    Start the query with state on disk (:func:`rill.streaming.state.state_on_disk`).
 
-    The streams have equal columns; ``time`` is a BIGINT in units of ``unit_us``
-    microseconds.  The watermark stays ``delay`` behind the slowest stream.  Rows without a
-    time, or behind the watermark when they arrive, are dropped.  Start the query with state
-    on disk (:func:`rill.streaming.state.state_on_disk`).
+    The state holds each different row once, with the number of its copies, so no task
+    ever has more than single rows of it in memory.
     """
     waiting = None
     for rows in streams:
-        at = F.col(time) * F.lit(unit_us)
-        part = rows.where(F.col(time).isNotNull()).select(
-            F.timestamp_micros(at).alias("event_time"), at.alias("at"), F.to_json(F.struct(*rows.columns), _JSON).alias("row"),
-            F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).alias("salt")).withWatermark("event_time", delay)
+        part = rows.where(F.col(time).isNotNull()).withColumn(
+            "_event_time", F.timestamp_micros(F.col(time) * F.lit(unit_us))).withWatermark("_event_time", delay)
         waiting = part if waiting is None else waiting.union(part)
-    released = waiting.groupBy("salt").transformWithStateInPandas(WaitingRows(), "row string", "Append", "EventTime")
-    return released.select(F.from_json("row", streams[0].schema, _JSON).alias("row")).select("row.*")
+    columns = streams[0].columns
+    released = waiting.groupBy("_event_time", *columns).agg(F.count("*").cast("int").alias("_copies"))
+    return released.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 class StreamRollingCount:

@@ -151,6 +151,20 @@ def test_rolling_stream_equals_batch_for_in_order_input(spark, few_partitions, t
     assert got == want
 
 
+def test_rows_wait_in_sparks_own_state_with_all_their_copies(spark, few_partitions, tmp_path, capfd):
+    schema = "k string, at long"
+    rows = [("a", 1000), ("a", 1000), (None, 1000), (None, 1000), ("b", 2000), ("c", None)]
+    spark.createDataFrame([*rows, ("end", 10**9)], schema).write.parquet(f"{tmp_path}/in")
+    with state_on_disk(spark):
+        query = in_time_order([jobs.file_stream(spark, f"{tmp_path}/in", schema)], "at", 1000, "1 second").writeStream.option(
+            "checkpointLocation", f"{tmp_path}/ck").trigger(**NOW).start(f"{tmp_path}/out", "parquet", "append")
+        jobs.wait(query)
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan  # Python would hold a task's rows in memory at once
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect()), key=repr) == sorted(rows[:-1], key=repr)
+
+
 def _orders(rows):
     """Orders from (order_id, user_id, amount, rowtime in seconds)."""
     schema = pa.schema([("order_id", pa.int64()), ("user_id", pa.int64()), ("product", pa.string()), ("amount", pa.int32()),
