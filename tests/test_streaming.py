@@ -161,10 +161,23 @@ def test_rows_wait_in_sparks_own_state_with_all_their_copies(spark, few_partitio
         jobs.wait(query)
     query.explain()
     plan = capfd.readouterr().out
-    assert "StateStoreSave" in plan and "Pandas" not in plan  # Python would hold a task's rows in memory at once
+    assert "StateStoreSave" in plan and "PySpark" not in plan  # Python would hold a task's rows in memory at once
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect()), key=repr) == sorted(rows[:-1], key=repr)
 
 
+def test_rolling_count_of_action_files_holds_no_rows_in_python(spark, few_partitions, tmp_path, capfd):
+    lines = ["a|1|1|1000", "a|1|1|1000", "a|1|1|2000", "a|1|1|3000", "|1|1|1500", "end|1|1|9000000"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "f.csv").write_text("\n".join(lines))
+    query = jobs.start_rolling_count(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", trigger=NOW)
+    jobs.wait(query)
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "StateStoreSave" in plan and "PySpark" not in plan
+    got = {(r.line_no, r.rolling_count) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(1, 1), (2, 2), (3, 3), (4, 3), (5, 0)}
+
+
 def _orders(rows):
     """Orders from (order_id, user_id, amount, rowtime in seconds)."""
     schema = pa.schema([("order_id", pa.int64()), ("user_id", pa.int64()), ("product", pa.string()), ("amount", pa.int32()),
