live_city_revenue: read each city move once when adding up the totals

Symptom: The query that adds up city totals read every file of moves twice, once to credit the city and once to debit the unknown city.
Evidence: Over 0.37 million orders, Spark's event log shows 484,630 rows read by 60 tasks in this query for 327,473 changes and moves.
Fix: Each move now gives both rows in the pass that reads it, instead of being named twice in a union.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2804 -> 2803 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.24 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 15649 -> 12357 s, shuffle 24.53 -> 15.10 GB, spill 0.55 -> 0.52 GB, read 22.84 -> 20.15 GB, longest task 105 -> 126 s, peak JVM execution memory of a task 1611 -> 1577 MB; with hot keys, at 1 GB of input CPU 2588 -> 2864 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.21 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -52,10 +52,12 @@ def start_city_moves(spark: SparkSession, changes: str, shoppers: str, moves: st
 def start_city_totals(spark: SparkSession, changes: str, moves: str, table: KeyedTable, checkpoint: str,
                       trigger: dict = EVERY_10S) -> StreamingQuery:
     """Keep ``table`` (keyed by ``city, day``) at the totals of all changes and moves."""
-    moved = file_stream(spark, make_folder(spark, moves), MOVE_SCHEMA)
-    unknown = _changes(spark, changes).select(F.lit(None).cast("string").alias("city"), "day", "orders", "revenue")
-    taken = moved.select(F.lit(None).cast("string").alias("city"), "day", -F.col("orders"), -F.col("revenue"))
-    totals = unknown.union(moved).union(taken).groupBy("city", "day").agg(
+    unknown_city = F.lit(None).cast("string")
+    unknown = _changes(spark, changes).select(unknown_city.alias("city"), "day", "orders", "revenue")
+    # Each move gives both of its rows at once: named twice in a union, its files would be read twice.
+    moved = file_stream(spark, make_folder(spark, moves), MOVE_SCHEMA).select("day", F.stack(
+        F.lit(2), "city", "orders", "revenue", unknown_city, -F.col("orders"), -F.col("revenue")).alias("city", "orders", "revenue"))
+    totals = unknown.unionByName(moved).groupBy("city", "day").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
     with state_on_disk(spark):
         return (totals.writeStream.outputMode("update").foreachBatch(table.write_batch)

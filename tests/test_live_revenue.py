@@ -59,3 +59,16 @@ def test_any_stream_may_run_ahead(spark, few_partitions, tmp_path, ahead):
     board, unvalued = _expected(*tables.values())
     assert {tuple(r) for r in revenue.city_revenue(spark, table).collect()} == board
     assert {r["order_id"] for r in revenue.unvalued_orders(spark, path["changes"]).collect()} == unvalued
+
+
+def test_totals_read_every_change_and_move_once(spark, few_partitions, tmp_path):
+    day = START.date()
+    changes = [(1, day, 2, 10, None, True), (None, day, 1, 5, None, True), (2, day, 1, -7, None, True)]
+    moves = [("Lyon", day, 2, 10), ("", day, 1, None)]  # a missing sum takes nothing from the unknown city
+    spark.createDataFrame(changes, revenue.CHANGE_SCHEMA).write.partitionBy("valued").parquet(f"{tmp_path}/changes")
+    spark.createDataFrame(moves, revenue.MOVE_SCHEMA).write.parquet(f"{tmp_path}/moves")
+    table = KeyedTable(f"{tmp_path}/board", ["city", "day"])
+    query = revenue.start_city_totals(spark, f"{tmp_path}/changes", f"{tmp_path}/moves", table, f"{tmp_path}/c", NOW)
+    wait(query)
+    assert {tuple(r) for r in table.read(spark).collect()} == {("Lyon", day, 2, 10), ("", day, 1, None), (None, day, 1, -2)}
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(changes) + len(moves)
