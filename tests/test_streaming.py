@@ -16,7 +16,7 @@ from rill.streaming import jobs
 from rill.streaming.changelog import StreamChangelog, read_changes
 from rill.streaming.keyed import KeyedTable
 from rill.streaming.ordered import StreamRollingCount, in_time_order
-from rill.streaming.state import state_on_disk
+from rill.streaming.state import computed_once, state_on_disk
 
 NOW = {"availableNow": True}
 
@@ -247,3 +247,16 @@ def test_a_repeat_after_a_restart_is_not_emitted(spark, few_partitions, tmp_path
             spark.createDataFrame(part, jobs.ORDER_SCHEMA).write.mode("append").parquet(f"{base}/in")
             jobs.wait(jobs.start_distinct_orders(spark, f"{base}/in", f"{base}/out", f"{base}/ck", within, NOW))
         assert sorted(map(tuple, spark.read.parquet(f"{base}/out").collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_writers_of_a_micro_batch_start_once_it_is_stored_whole(spark):
+    stored = []
+
+    def write(batch, batch_id):
+        infos = [i for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.numPartitions() == 7]
+        stored.append((batch.count(), batch_id, [i.numCachedPartitions() for i in infos]))
+
+    computed_once(write)(spark.range(0, 20, 1, 7).selectExpr("nullif(id, 3) AS id"), 5)
+    computed_once(write)(spark.range(0, 20, 1, 7).where("id % 2 > 1"), 6)
+    assert stored == [(20, 5, [7]), (0, 6, [7])]
+    assert not [i for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.numPartitions() == 7]
