device_province_stays: shuffle the reports once and size slices without a join

Symptom: Merging location messages into stays removed repeats, looked up provinces and shuffled the reports three times over.
Evidence: Over 0.3 million messages the query wrote 108 MB to shuffles and read 975,894 rows. One pass only sized the time slices; the two others differed by a null filter on one side of a join, so Spark could not share them.
Fix: Slices are sized from the messages as sent, without the lookup, and the slice number is never null, so both sides of the join read one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 355 s, shuffle 0.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 197 -> 194 MB; at 6 GB of input CPU 1529 -> 996 s, shuffle 6.67 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.71 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 679 MB; with hot keys, at 1 GB of input CPU 520 -> 332 s, shuffle 0.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 197 -> 194 MB.

@@ -172,18 +172,22 @@ def province_stays(records: DataFrame, replies: DataFrame, bucket_us: int | None
     province are left out and do not break a stay.  ``bucket_us`` cuts a device's history
     into slices for separate tasks; by default it comes from the data.
     """
+    parts = split_fields("value", ",")
+    whole, device, date = F.size(parts) >= 5, field(parts, 1).alias("id"), field(parts, 3)
+    at = F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), date.try_cast("timestamp_ntz")).alias("at")
+    # Slices are sized by all messages with a time: leaving out repeats and unknown places first would take two more shuffles.
+    timed = records.where(whole).select(device, at).where("at is not null")
+    width = bucket_us or choose_bucket_width(timed, ["id"], epoch_us_of("at"))
+
     sent = F.struct("kafka_time", "topic", "kafka_partition", "kafka_offset")
     once = records.groupBy("value").agg(F.min(sent).alias("sent"))
-    parts = split_fields("value", ",")
-    date = field(parts, 3)
-    reports = once.where(F.size(parts) >= 5).select(
-        field(parts, 1).alias("id"), F.concat_ws(",", field(parts, 4), field(parts, 5)).alias("_coord"), "sent",
-        F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), date.try_cast("timestamp_ntz")).alias("at"))
+    reports = once.where(whole).select(device, F.concat_ws(",", field(parts, 4), field(parts, 5)).alias("_coord"), "sent", at)
     provinces = replies.select(F.col("coord_key").alias("_coord"),
                                province_of_reply(F.col("http_status"), F.col("body")).alias("province"))
     placed = reports.where("at is not null").join(provinces.where("province <> '[]'"), "_coord")
-    width = bucket_us or choose_bucket_width(placed, ["id"], epoch_us_of("at"))
-    stays = unbroken_runs(placed, "id", "province", "at", ["sent"], F.floor(epoch_us_of("at") / width))
+    # Never null, so joining on the slice filters neither side, and Spark shuffles the reports once for both.
+    slices = F.coalesce(F.floor(epoch_us_of("at") / width), F.lit(0))
+    stays = unbroken_runs(placed, "id", "province", "at", ["sent"], slices)
     return stays.select("id", F.col("run_no").alias("stay_no"), "province", F.col("begins").alias("entered_at"),
                         F.col("ends").alias("last_seen"), F.col("rows").alias("reports"))
 

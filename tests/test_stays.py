@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rill.operators.stays import unbroken_runs
 from rill.plans.locations import province_stays
+from rill.streaming.jobs import LOCATION_RECORD_SCHEMA
 
 
 def test_runs_equal_a_walk_over_each_key(spark):
@@ -37,3 +38,27 @@ def test_a_message_sent_again_changes_no_stay(spark):
                                      ("9.0,9.0", 200, body.replace('"%s"', "[]"))], "coord_key string, http_status int, body string")
     assert sorted(map(tuple, province_stays(records, replies).collect())) == [
         ("7", 1, "Hubei", at.replace(hour=8), at.replace(hour=9), 2), ("7", 2, "Hunan", at.replace(hour=10), at.replace(hour=12), 2)]
+
+
+def test_reports_are_shuffled_once_for_both_steps_that_read_them(spark):
+    records = spark.createDataFrame([("t", 0, 0, None, "7,ann,2026-03-02 08:00:00,1.0,2.0", dt.datetime(2026, 3, 2))], LOCATION_RECORD_SCHEMA)
+    replies = spark.createDataFrame([("1.0,2.0", 200, '{"regeocode": {"addressComponent": {"province": "Hubei"}}}')],
+                                    "coord_key string, http_status int, body string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan names reused shuffles before it runs
+    try:
+        plan = province_stays(records, replies)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Exchange hashpartitioning(value#") == 1 and "ReusedExchange" in plan
+
+
+def test_odd_messages_leave_no_stay(spark):
+    at = dt.datetime(2026, 3, 2)
+    # Made-up messages: only the device with an empty id has a valid time and a province; its message comes twice.
+    lines = [None, "", "7,ann,never,1.0,2.0", ",,2026-03-02 08:00:00,1.0,2.0", ",,2026-03-02 08:00:00,1.0,2.0", "7,ann,2026-03-02 08:00:00,5,5"]
+    records = spark.createDataFrame([("t", 0, i, None, line, at) for i, line in enumerate(lines)], LOCATION_RECORD_SCHEMA)
+    replies = spark.createDataFrame([("1.0,2.0", 200, '{"regeocode": {"addressComponent": {"province": "Hubei"}}}'), ("5,5", 500, "")],
+                                    "coord_key string, http_status int, body string")
+    assert [tuple(r) for r in province_stays(records, replies).collect()] == [("", 1, "Hubei", at.replace(hour=8), at.replace(hour=8), 1)]
+    assert province_stays(records.limit(1), replies).count() == 0
