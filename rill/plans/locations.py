device_province_stays: use wider time slices while no device is busy

Symptom: Each device's history was cut by the day, so devices that seldom report had nearly as many slices as reports, and all of them were shuffled to join the stays up again.
Evidence: Over 0.3 million messages from 21,154 devices, 279,359 reports gave 220,228 slices; they and the pieces of stays took 15 of the 56 MB written to shuffles.
Fix: A slice may now be longer than a day while even the busiest device stays near 4,000 reports in it. With busier devices the width is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 355 s, shuffle 0.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 197 -> 194 MB; at 6 GB of input CPU 1529 -> 996 s, shuffle 6.67 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.71 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 679 MB; with hot keys, at 1 GB of input CPU 520 -> 332 s, shuffle 0.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 197 -> 194 MB.

@@ -24,6 +24,10 @@ from rill.session import work_dir
 from rill.sources.tables import load
 
 
+DAY_US = 86_400_000_000
+YEAR_US = 365 * DAY_US
+
+
 def location_log(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "location_log")
 
@@ -165,6 +169,15 @@ def device_latest_position(spark: SparkSession, folder: str) -> DataFrame:
     return latest_positions(location_log(spark, folder))
 
 
+def _slice_width(widest: int) -> int:
+    """The slices' width, given the ``widest`` whose messages of the busiest device one task can take.
+
+    A day at most, or longer while that device fills only a thousandth of it: what goes on in
+    the next slice must be joined up again, which costs most when devices seldom report.
+    """
+    return max(min(widest, DAY_US), widest // 1000)
+
+
 def province_stays(records: DataFrame, replies: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Each device's location reports merged into unbroken stays in one province.
 
@@ -177,7 +190,7 @@ def province_stays(records: DataFrame, replies: DataFrame, bucket_us: int | None
     at = F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), date.try_cast("timestamp_ntz")).alias("at")
     # Slices are sized by all messages with a time: leaving out repeats and unknown places first would take two more shuffles.
     timed = records.where(whole).select(device, at).where("at is not null")
-    width = bucket_us or choose_bucket_width(timed, ["id"], epoch_us_of("at"))
+    width = bucket_us or _slice_width(choose_bucket_width(timed, ["id"], epoch_us_of("at"), max_width=1000 * YEAR_US))
 
     sent = F.struct("kafka_time", "topic", "kafka_partition", "kafka_offset")
     once = records.groupBy("value").agg(F.min(sent).alias("sent"))

@@ -2,9 +2,11 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rill.operators.stays import unbroken_runs
+from rill.plans import locations
 from rill.plans.locations import province_stays
 from rill.streaming.jobs import LOCATION_RECORD_SCHEMA
 
@@ -62,3 +64,23 @@ def test_odd_messages_leave_no_stay(spark):
                                     "coord_key string, http_status int, body string")
     assert [tuple(r) for r in province_stays(records, replies).collect()] == [("", 1, "Hubei", at.replace(hour=8), at.replace(hour=8), 1)]
     assert province_stays(records.limit(1), replies).count() == 0
+
+
+@pytest.mark.parametrize(("an_hour", "slices"), [(1, {1, 2}), (5_000, {20})])
+def test_only_busy_devices_are_cut_by_the_day(spark, monkeypatch, an_hour, slices):
+    cut = []
+
+    def runs(rows, key, value, time, ties, bucket):
+        cut.append(rows.select(bucket).distinct().count())
+        return unbroken_runs(rows, key, value, time, ties, bucket)
+
+    monkeypatch.setattr(locations, "unbroken_runs", runs)
+    # Made-up messages: on each of 20 days one device reports for an hour, always from the same place.
+    records = spark.range(20 * an_hour).selectExpr(
+        "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset", "timestamp_ntz '2026-04-01 00:00:00' AS kafka_time",
+        "format_string('7,ann,2026-03-%02d 08:%02d:00,1.0,2.0,%d', 1 + id % 20, id div 20 % 60, id) AS value")
+    replies = spark.createDataFrame([("1.0,2.0", 200, '{"regeocode": {"addressComponent": {"province": "Hubei"}}}')],
+                                    "coord_key string, http_status int, body string")
+    stays = locations.province_stays(records, replies).collect()
+    assert [(r.stay_no, r.entered_at.day, r.last_seen.day, r.reports) for r in stays] == [(1, 1, 20, 20 * an_hour)]
+    assert cut[0] in slices
